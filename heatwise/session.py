@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -20,6 +21,10 @@ DEFAULT_CONF = {
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "heatwise") -> SparkSession:
     """A local session for tests and single-machine runs."""
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if package_root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root] + [p for p in paths if p])
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
