@@ -25,10 +25,14 @@ STATE_COLUMNS = [
 WATCHED = ["name", "status", "start_date", "finish_date", "days_window", "updates", "location", "stars"]
 
 
-def snapshot_rows(snapshot_items: DataFrame) -> DataFrame:
-    """Catalogue items (``id`` already an integer) in the stored table's shape and formats."""
+def snapshot_rows(snapshot_items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Catalogue items (``id`` already an integer) in the stored table's shape and formats.
+
+    ``keep`` names further item columns to carry along.
+    """
     attrs = event_attributes(snapshot_items)
     return attrs.select(
+        *(keep or []),
         F.col("id").cast("bigint").alias("id"),
         "name",
         status_label(F.col("status")).alias("status"),

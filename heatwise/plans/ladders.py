@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwise.functions.text import digits_to_int, elimination_type, join_key, sex_from_code
-from heatwise.operators.rules import apply_corrections
+from heatwise.functions.text import digits_to_int, drop_first_word, elimination_type, join_key, sex_from_code
+from heatwise.operators.rules import apply_corrections, deny
 from heatwise.operators.standings import bracket_layout
+from heatwise.plans.tour import tour_final_ranks
+from heatwise.session import scratch_path
 from heatwise.sources import ladders as L
 from heatwise.sources.tables import read_table
 
@@ -146,3 +148,43 @@ def sheets_for_heats_with_sailors(spark: SparkSession, base_dir: str) -> DataFra
     sheets = read_table(spark, base_dir, "heat_sheets", ["heat_id", "category_code", "event_id", "body"])
     heats = ladder_heat_results(spark, base_dir).select("heat_id")
     return sheets.join(heats, "heat_id", "left_semi")
+
+
+def ladder_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The tour provider's heat tables with fix rules applied (not written).
+
+    Denied events are dropped; sailor names and sail numbers are corrected before
+    athlete keys are formed, so the same correction reaches results and scores.
+    """
+    rules = read_table(spark, base_dir, "fix_rules")
+    docs = deny(_ladders(spark, base_dir), rules, {"event_id": "event_id"})
+    sheets = deny(_sheets(spark, base_dir), rules, {"event_id": "event_id"})
+    sailors = apply_corrections(heat_sailors(docs), rules)
+    res = results_from_sailors(sailors)
+    scores = sheet_scores(sheets, rules)
+    return {
+        "heat_progression": heat_progression(docs),
+        "heat_results": result_totals(res, scores).select(
+            "event_id", "category_code", "heat_id", "athlete_id", "heat_athlete_key", "place", "result_total"),
+        "heat_scores": scores,
+    }
+
+
+def ladder_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tour provider's fact tables, partitioned by event, and return final ranks.
+
+    Heat progression, results and scores come from ladder XML and heat sheets; final
+    ranks from the saved discipline result pages, with corrections applied and the
+    athlete key rebuilt from the corrected name and sail number.  Partitions are
+    overwritten per event, so a rerun on unchanged input writes identical tables.
+    """
+    out_dir = out_dir or scratch_path(spark, "tour-facts")
+    tables = ladder_tables(spark, base_dir)
+    rules = read_table(spark, base_dir, "fix_rules")
+    ranks = apply_corrections(tour_final_ranks(spark, base_dir), rules)
+    ranks = ranks.withColumn("athlete_id", join_key(drop_first_word(F.col("name")), "sail_no"))
+    for name, df in tables.items():
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_id").parquet(f"{out_dir}/{name}"))
+    ranks.write.mode("overwrite").parquet(f"{out_dir}/final_ranks")
+    return spark.read.parquet(f"{out_dir}/final_ranks")

@@ -56,14 +56,13 @@ def parse_division_docs(docs: DataFrame) -> DataFrame:
 
 
 def current_division_docs(raw: DataFrame) -> DataFrame:
-    """Current, parsed division documents, one row per file, hash-partitioned by division.
+    """Current, parsed division documents, one row per file.
 
-    Every later step (explode, per-athlete aggregation, ranking windows) is keyed by
-    the division, so partitioning the documents once here means none of them needs
-    another shuffle; a division's rows all come from one document anyway.
+    Bodies cross the network once, in the per-file aggregation; later steps
+    shuffle only the small exploded rows they group or rank.
     """
     cur = current_landings(raw.select("file_name", "landed_at", "body"))
-    return parse_division_docs(cur.repartition(DOC_KEY))
+    return parse_division_docs(cur)
 
 
 def valid_docs(raw: DataFrame) -> DataFrame:

@@ -1,19 +1,25 @@
 """A versioned table on a shared file system, for state that a job reads and replaces.
 
-Each version is a complete parquet folder ``<root>/v=<n>``; a version counts
-once its ``_SUCCESS`` marker exists, which Spark writes last.  Readers take the
-newest complete version, and writers always write ``n + 1``, so a run never
-overwrites the version it is reading and a stopped run leaves the old state
-current.  A single writer per root is assumed.
+Version ``n`` lives below ``<root>/v=<n>``.  Each write goes to a fresh attempt
+folder ``v=<n>/attempt-<uuid>`` holding one or more named tables, and counts
+only once an empty marker file ``_committed-attempt-<uuid>`` is created beside
+it, after every table is complete.  Readers take the newest committed version;
+writers always write a version above the one they read.  So a run never
+overwrites what it reads, a stopped run leaves the previous version current,
+and nothing is ever deleted: an unfinished attempt is simply never committed.
+A single writer per root is assumed.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_MARKER = "_committed-"
+DEFAULT_TABLE = "data"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -22,38 +28,65 @@ def _fs(spark: SparkSession, root: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:08d}"
+
+
+def _committed_attempt(spark: SparkSession, vpath: str) -> str | None:
+    path, fs = _fs(spark, vpath)
+    if not fs.exists(path):
+        return None
+    markers = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith(_MARKER))
+    return markers[0][len(_MARKER):] if markers else None
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions below ``root``, oldest first; empty when ``root`` does not exist."""
+    """Committed versions below ``root``, oldest first; empty when ``root`` does not exist."""
     path, fs = _fs(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if m and _committed_attempt(spark, status.getPath().toString()):
             found.append(int(m.group(1)))
     return sorted(found)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:08d}"
+def table_location(spark: SparkSession, root: str, version: int, table: str = DEFAULT_TABLE) -> str:
+    """Folder of ``table`` in committed ``version``."""
+    vpath = version_path(root, version)
+    attempt = _committed_attempt(spark, vpath)
+    if attempt is None:
+        raise FileNotFoundError(f"version {version} of {root} is not committed")
+    return f"{vpath}/{attempt}/{table}"
+
+
+def write_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` as ``version`` and commit it; returns the attempt folder."""
+    vpath = version_path(root, version)
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{vpath}/{attempt}/{name}")
+    marker, fs = _fs(spark, f"{vpath}/{_MARKER}{attempt}")
+    fs.create(marker, False).close()
+    return f"{vpath}/{attempt}"
 
 
-def read_current(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
-    """The newest complete version, or ``empty`` when the table has no version yet.
+def read_current(spark: SparkSession, root: str, empty: DataFrame, table: str = DEFAULT_TABLE) -> DataFrame:
+    """``table`` of the newest committed version, or ``empty`` when there is none yet.
 
     Only a missing table counts as empty; any other read error propagates.
     """
     done = versions(spark, root)
     if not done:
         return empty
-    return spark.read.schema(empty.schema).parquet(version_path(root, done[-1]))
+    return spark.read.schema(empty.schema).parquet(table_location(spark, root, done[-1], table))
 
 
-def write_next(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version and return its path."""
+def write_next(df: DataFrame, root: str, table: str = DEFAULT_TABLE) -> str:
+    """Write ``df`` as the next version and return the folder of its table."""
     spark = df.sparkSession
     done = versions(spark, root)
-    path = version_path(root, (done[-1] + 1) if done else 1)
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    attempt = write_version(spark, root, (done[-1] + 1) if done else 1, {table: df})
+    return f"{attempt}/{table}"

@@ -34,3 +34,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     if columns:
         df = df.select(*columns)
     return df
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """Path under which a landed table is read as a stream of files.
+
+    The last letter is written as a one-letter class, which makes the path a glob:
+    the file source then accepts the table whether it is one file or a folder.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
