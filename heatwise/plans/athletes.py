@@ -281,3 +281,27 @@ def build_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
 def athlete_id_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """The athlete master table unpivoted to one row per provider id and its type."""
     return build_athlete_tables(spark, base_dir)["links"]
+
+
+# Reference SQL (DuckDB) for latest_roster_record over the landed ``rosters`` table.
+LATEST_ROSTER_RECORD_SQL = r"""
+WITH recs AS (
+    SELECT file_name, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos, body
+    FROM rosters WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+typed AS (
+    SELECT file_name, pos,
+           nullif(json_extract_string(body, '$[' || pos || '].id'), '') AS id,
+           nullif(json_extract_string(body, '$[' || pos || '].name'), '') AS name,
+           nullif(json_extract_string(body, '$[' || pos || '].image'), '') AS image,
+           nullif(json_extract_string(body, '$[' || pos || '].dob'), '') AS dob,
+           nullif(json_extract_string(body, '$[' || pos || '].nationality'), '') AS nationality
+    FROM recs
+)
+SELECT id, r.name, r.image, r.dob, r.nationality, r.file_name
+FROM (
+    SELECT id, arg_max({'name': name, 'image': image, 'dob': dob, 'nationality': nationality, 'file_name': file_name},
+                       (file_name, pos)) AS r
+    FROM typed WHERE id IS NOT NULL GROUP BY id
+)
+"""

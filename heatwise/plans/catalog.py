@@ -116,3 +116,59 @@ def catalog_clean_events(spark: SparkSession, base_dir: str, base_url: str = DEF
         F.col("division_id").alias("elimination_id"),
         F.col("division_name").alias("elimination_name"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, stated directly from their definitions
+# over the landed tables; the tests compare each job with it.
+
+EVENT_STATUS_SQL = r"""
+WITH items AS (
+    SELECT unnest(json_extract(body, '$.data.organisationByShortName.events[*]')) AS e
+    FROM catalog_polls WHERE json_valid(body)
+),
+statuses AS (SELECT DISTINCT e->>'$.status' AS status FROM items WHERE e->>'$.status' IS NOT NULL)
+SELECT status,
+       list_reduce(
+           list_transform(range(1, length(status) + 1), lambda i:
+               CASE WHEN i = 1 OR NOT regexp_matches(substr(replace(status, '_', ' '), i - 1, 1), '\p{L}')
+                    THEN upper(substr(replace(status, '_', ' '), i, 1))
+                    ELSE lower(substr(replace(status, '_', ' '), i, 1)) END),
+           lambda a, b: a || b) AS label
+FROM statuses
+"""
+
+DIVISION_SEX_SQL = r"""
+WITH latest AS (
+    SELECT event_id, arg_max(body, landed_at) AS body FROM division_lists GROUP BY event_id
+),
+names AS (
+    SELECT DISTINCT d->>'$.division.name' AS division_name
+    FROM (SELECT unnest(json_extract(body, '$.data.event.eventDivisions[*]')) AS d FROM latest WHERE json_valid(body))
+    WHERE d->>'$.division.name' IS NOT NULL
+)
+SELECT division_name,
+       CASE WHEN regexp_matches(division_name, '(?i)\b(men|boys)\b') THEN 'Men'
+            WHEN regexp_matches(division_name, '(?i)\b(women|girls)\b') THEN 'Women' END AS sex
+FROM names
+"""
+
+EVENT_DIVISION_LIST_SQL = r"""
+WITH latest AS (
+    SELECT event_id, arg_max(body, landed_at) AS body FROM division_lists GROUP BY event_id
+)
+SELECT event_id, d->>'$.id' AS event_division_id, d->>'$.division.id' AS division_id,
+       d->>'$.division.name' AS division_name
+FROM (SELECT event_id, unnest(json_extract(body, '$.data.event.eventDivisions[*]')) AS d FROM latest WHERE json_valid(body))
+"""
+
+PUBLISHED_EVENTS_SQL = r"""
+WITH polls AS (SELECT DISTINCT ON (poll_id) * FROM catalog_polls),
+latest AS (
+    SELECT org, arg_max(poll_id, (polled_at, poll_id)) AS poll_id FROM polls GROUP BY org
+),
+items AS (
+    SELECT p.org, unnest(json_extract(p.body, '$.data.organisationByShortName.events[*]')) AS e
+    FROM polls p JOIN latest USING (org, poll_id) WHERE json_valid(p.body)
+)
+SELECT DISTINCT org, e->>'$.id' AS id FROM items WHERE e->>'$.status' = 'results_published'
+"""

@@ -192,3 +192,122 @@ def division_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None
     ranks = spark.read.parquet(paths["final_ranks"])
     return ranks.select(F.col("event_id").cast("string").alias("event_id"), "event_division_id",
                         "athlete_id", "place", "incomplete")
+
+
+# Reference SQL (DuckDB) for the jobs above, stated directly from their definitions
+# over the landed ``division_docs`` table; the tests compare each job with it.
+CURRENT_DIVISION_DOCS_SQL = r"""
+cur AS (
+    SELECT file_name, arg_max(body, landed_at) AS body
+    FROM division_docs
+    GROUP BY file_name
+),
+docs AS (
+    SELECT regexp_extract_all(file_name, '\d+')[1] AS event_id,
+           regexp_extract_all(file_name, '\d+')[2] AS event_division_id,
+           json_extract(body, '$.data.eventDivision') AS ed
+    FROM cur
+    WHERE json_valid(body)
+),
+valid AS (
+    SELECT event_id, event_division_id, ed,
+           coalesce(json_array_length(ed, '$.heats'), 0) AS n_heats
+    FROM docs
+    WHERE json_type(ed) = 'OBJECT'
+),
+first_results AS (
+    SELECT v.event_division_id, unnest(json_extract(v.ed, '$.heats[0].result[*]')) AS r
+    FROM valid v
+    WHERE v.n_heats > 0
+),
+failing AS (
+    SELECT DISTINCT event_division_id FROM first_results
+    WHERE NOT coalesce(
+        r->>'$.total' IS NOT NULL AND TRY_CAST(r->>'$.place' AS INTEGER) IS NOT NULL
+        AND floor(CAST(r->>'$.total' AS DOUBLE)) = TRY_CAST(r->>'$.place' AS INTEGER), false)
+),
+flagged AS (
+    SELECT v.*, (v.n_heats > 0 AND f.event_division_id IS NULL) AS rank_only
+    FROM valid v LEFT JOIN failing f USING (event_division_id)
+),
+heat_rows AS (
+    SELECT event_id, event_division_id, rank_only, unnest(json_extract(ed, '$.heats[*]')) AS h
+    FROM flagged
+),
+result_rows AS (
+    SELECT event_id, event_division_id, rank_only,
+           h->>'$.id' AS heat_id, h->>'$.round' AS round_name,
+           coalesce(TRY_CAST(h->>'$.roundPosition' AS INTEGER), 0) AS round_position,
+           unnest(json_extract(h, '$.result[*]')) AS r
+    FROM heat_rows
+)
+"""
+
+DIVISION_HEAT_RESULTS_SQL = "WITH " + CURRENT_DIVISION_DOCS_SQL + r"""
+SELECT event_id, event_division_id, heat_id, r->>'$.athleteId' AS athlete_id,
+       heat_id || '_' || (r->>'$.athleteId') AS heat_athlete_key,
+       TRY_CAST(r->>'$.total' AS DECIMAL(10,2)) AS result_total,
+       TRY_CAST(r->>'$.winBy' AS DECIMAL(10,2)) AS win_by,
+       TRY_CAST(r->>'$.needs' AS DECIMAL(10,2)) AS needs,
+       TRY_CAST(r->>'$.place' AS INTEGER) AS place,
+       round_name, round_position
+FROM result_rows
+WHERE NOT rank_only
+"""
+
+BEST_FINISH_SQL = "WITH " + CURRENT_DIVISION_DOCS_SQL + r""",
+per_athlete AS (
+    SELECT event_id, event_division_id, r->>'$.athleteId' AS athlete_id, round_position,
+           coalesce(TRY_CAST(r->>'$.place' AS INTEGER), 999) AS place
+    FROM result_rows
+    WHERE NOT rank_only AND r->>'$.athleteId' IS NOT NULL
+)
+SELECT event_id, event_division_id, athlete_id, max(round_position) AS best_round,
+       arg_min(place, (-round_position, place)) AS best_place
+FROM per_athlete
+GROUP BY event_id, event_division_id, athlete_id
+"""
+
+DIVISION_STANDINGS_SQL = "WITH " + CURRENT_DIVISION_DOCS_SQL + r""",
+ranked_heats AS (
+    SELECT event_id, event_division_id, athlete_id,
+           CAST(rank() OVER (PARTITION BY event_division_id ORDER BY best_round DESC, best_place) AS INTEGER) AS place
+    FROM (
+        SELECT event_id, event_division_id, athlete_id, max(round_position) AS best_round,
+               arg_min(place, (-round_position, place)) AS best_place
+        FROM (
+            SELECT event_id, event_division_id, r->>'$.athleteId' AS athlete_id, round_position,
+                   coalesce(TRY_CAST(r->>'$.place' AS INTEGER), 999) AS place
+            FROM result_rows
+            WHERE NOT rank_only AND r->>'$.athleteId' IS NOT NULL
+        )
+        GROUP BY event_id, event_division_id, athlete_id
+    )
+),
+rank_only_rows AS (
+    SELECT f.event_id, f.event_division_id, r->>'$.athleteId' AS athlete_id,
+           min(TRY_CAST(r->>'$.place' AS INTEGER)) AS place
+    FROM (SELECT event_id, event_division_id, unnest(json_extract(ed, '$.heats[0].result[*]')) AS r
+          FROM flagged WHERE rank_only) f
+    WHERE r->>'$.athleteId' IS NOT NULL
+    GROUP BY 1, 2, 3
+),
+rows AS (SELECT * FROM ranked_heats UNION ALL SELECT * FROM rank_only_rows)
+SELECT event_id, event_division_id, athlete_id, place,
+       count(*) FILTER (WHERE place = 1) OVER (PARTITION BY event_division_id) > 1 AS incomplete
+FROM rows
+"""
+
+COUNTING_TOTALS_SQL = "WITH " + CURRENT_DIVISION_DOCS_SQL + r""",
+rides AS (
+    SELECT event_division_id, heat_id, r->>'$.athleteId' AS athlete_id,
+           unnest(json_extract(json_extract(r, '$.rides.' || k), '$[*]')) AS ride
+    FROM (SELECT *, unnest(json_keys(r, '$.rides')) AS k FROM result_rows WHERE NOT rank_only)
+)
+SELECT event_division_id, heat_id, athlete_id,
+       CAST(coalesce(sum(TRY_CAST(ride->>'$.total' AS DECIMAL(10,2))) FILTER (WHERE TRY_CAST(ride->>'$.scoring_ride' AS BOOLEAN)), 0) AS DECIMAL(12,2)) AS total_points,
+       count(*) FILTER (WHERE TRY_CAST(ride->>'$.scoring_ride' AS BOOLEAN)) AS counting_rides,
+       count(*) AS rides
+FROM rides
+GROUP BY 1, 2, 3
+"""

@@ -116,3 +116,15 @@ def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def tour_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """One cleaned profile record per sailor profile page, with a validity flag."""
     return profiles(spark, base_dir)
+
+
+# Reference SQL (DuckDB) for url_params over the landed ``site_pages`` table.
+URL_PARAMS_SQL = r"""
+WITH urls AS (SELECT DISTINCT url, replace(url, '&amp;', '&') AS u FROM site_pages)
+SELECT url,
+       CASE WHEN contains(u, 'tx_ladder%5Bladder%5D=') THEN split_part(split_part(u, 'tx_ladder%5Bladder%5D=', -1), '&', 1) END AS ladder,
+       CASE WHEN contains(u, 'tx_disc%5BeventDiscipline%5D=') THEN split_part(split_part(u, 'tx_disc%5BeventDiscipline%5D=', -1), '&', 1) END AS discipline,
+       CASE WHEN contains(u, 'tx_sailor%5Bid%5D=') THEN split_part(split_part(u, 'tx_sailor%5Bid%5D=', -1), '&', 1) END AS sailor,
+       CASE WHEN contains(u, 'page=') THEN split_part(split_part(u, 'page=', -1), '&', 1) END AS page
+FROM urls
+"""
