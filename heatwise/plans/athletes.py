@@ -17,6 +17,7 @@ from heatwise.functions.text import title_case
 from heatwise.operators import linkage as K
 from heatwise.operators.rules import apply_corrections, deny
 from heatwise.plans.tour import profiles
+from heatwise.session import cut_lineage
 from heatwise.sources import rosters as R
 from heatwise.sources.tables import read_table
 
@@ -182,8 +183,12 @@ def nationality_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Staged one-to-one linkage; one row per left id, unmatched rows with stage ``Unmatched``."""
-    right = right.dropDuplicates(["profile_url"]) if "heats_nationality" not in right.columns else right
+    """Staged one-to-one linkage; one row per left id, unmatched rows with stage ``Unmatched``.
+
+    Both sides are materialised once in the checkpoint folder, so the parsing of
+    profile pages and the roster merge are not redone by every stage.
+    """
+    left, right = cut_lineage(left), cut_lineage(right)
     right_once = right.dropDuplicates(["profile_url"])
     matched = K.exact_matches(left, right_once)
     matched = matched.select("id", "profile_url", "score", "stage")
@@ -231,9 +236,9 @@ def build_athlete_tables(spark: SparkSession, base_dir: str, as_of_year: int = A
     the unmatched profiles.  ``id`` is the eight-digit stable id of name and birth
     year; ``athlete_uid`` is a full MD5 of provider and record key, used for joins.
     """
-    merged = merged_roster_athletes(spark, base_dir)
+    merged = cut_lineage(merged_roster_athletes(spark, base_dir))
     rules = read_table(spark, base_dir, "fix_rules")
-    valid = clean_profiles(profiles(spark, base_dir).filter("valid"), rules)
+    valid = cut_lineage(clean_profiles(profiles(spark, base_dir).filter("valid"), rules))
     cdf = countries(spark, base_dir)
     links = link(left_side(merged), right_side(valid, cdf, as_of_year))
     tour = with_country(valid, cdf, as_of_year).dropDuplicates(["profile_url"])
