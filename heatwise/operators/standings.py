@@ -1,8 +1,7 @@
 """Final standings and bracket layout, computed per division with windows.
 
-Division rows arrive hash-partitioned by ``event_division_id`` (see
-``current_division_docs``), so the aggregations and windows below, all keyed by
-the division, run without any further shuffle.
+Windows that refine the division key (by round name, by round order) run on rows
+hash-partitioned once by the division, so they add sorts but no further shuffle.
 """
 
 from __future__ import annotations
@@ -14,20 +13,37 @@ from pyspark.sql.window import Window
 MISSING_PLACE = 999
 
 
+# Best finish as one orderable long: higher round first, then lower place.  Both are
+# 32-bit integers, so ``-round * 2^33 + (place + 2^31)`` is exact, and a plain ``min``
+# over it (a hash aggregation with partial results) finds both values at once.
+_PLACE_SPAN = 1 << 33
+_PLACE_SHIFT = 1 << 31
+
+
+def finish_key(round_position: Column, place: Column) -> Column:
+    """Orderable key of ``(round, place)``: smaller means a better finish."""
+    return (-round_position.cast("long")) * F.lit(_PLACE_SPAN) + (place.cast("long") + F.lit(_PLACE_SHIFT))
+
+
+def key_round(key: Column) -> Column:
+    return (-F.floor(key / F.lit(_PLACE_SPAN))).cast("int")
+
+
+def key_place(key: Column) -> Column:
+    return (F.pmod(key, F.lit(_PLACE_SPAN)) - F.lit(_PLACE_SHIFT)).cast("int")
+
+
 def best_finish(results: DataFrame, keys: list[str]) -> DataFrame:
     """Per division and athlete: the highest round reached, then the lowest place within it.
 
     ``results`` needs ``athlete_id``, ``round_position`` (absent = 0) and ``place``
-    (null when not an integer; counted as 999).  One aggregation: the minimum of
-    ``(-round, place)`` picks both values at once.
+    (null when not an integer; counted as 999).
     """
     r = results.filter(F.col("athlete_id").isNotNull())
     best = r.groupBy(*keys, "athlete_id").agg(
-        F.min(F.struct((-F.col("round_position")).alias("neg_round"),
-                       F.coalesce("place", F.lit(MISSING_PLACE)).alias("place"))).alias("b")
-    )
-    return best.select(*keys, "athlete_id", (-F.col("b.neg_round")).alias("best_round"),
-                       F.col("b.place").alias("best_place"))
+        F.min(finish_key(F.col("round_position"), F.coalesce("place", F.lit(MISSING_PLACE)))).alias("k"))
+    return best.select(*keys, "athlete_id", key_round(F.col("k")).alias("best_round"),
+                       key_place(F.col("k")).alias("best_place"))
 
 
 def rank_from_heats(best: DataFrame, division_key: str) -> DataFrame:
@@ -56,7 +72,7 @@ def bracket_layout(heats: DataFrame, division_key: list[str] | str, order_cols:
     by_name = Window.partitionBy(*keys, "round_name")
     by_div = Window.partitionBy(*keys)
     by_order = Window.partitionBy(*keys, "round_order").orderBy(*order_cols)
-    out = heats.withColumn("total_round_heats", F.count(F.lit(1)).over(by_name))
+    out = heats.repartition(*keys).withColumn("total_round_heats", F.count(F.lit(1)).over(by_name))
     out = out.withColumn("max_heats", F.max("total_round_heats").over(by_div))
     out = out.withColumn(
         "actual_heat_order",

@@ -104,20 +104,33 @@ def best_finish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standings_from_docs(docs: DataFrame) -> DataFrame:
-    """Final standings of parsed current documents (see :func:`division_standings`)."""
+    """Final standings of parsed current documents (see :func:`division_standings`).
+
+    One pass for both kinds of division: rank-only divisions contribute only their
+    first heat, whose places are taken as given (lowest if an athlete is listed
+    twice); the others contribute every heat and are ranked by best round, then best
+    place in it, with gaps.  One aggregation per athlete, then windows over the
+    division on a single exchange.
+    """
     docs = D.with_rank_only(docs.filter("valid"))
-    # Rank-only divisions: the first heat's places, lowest if an athlete is listed twice.
-    first = docs.filter("rank_only").select(*DIV, F.explode(F.get("ed.heats", 0)["result"]).alias("r"))
-    typed = first.filter(F.col("r.athleteId").isNotNull()).select(
-        *DIV, F.col("r.athleteId").alias("athlete_id"), F.col("r.place").try_cast("int").alias("place"))
-    rank_only = typed.groupBy(*DIV, "athlete_id").agg(F.min("place").alias("place"))
-    # Divisions with real heats: best round, then best place in it, ranked with gaps.
-    best = S.best_finish(D.heat_results(docs.filter(~F.col("rank_only"))), DIV)
-    ranked = S.rank_from_heats(best, "event_division_id").select(*DIV, "athlete_id", "place")
-    # A division is in exactly one branch, so the flag is computed per branch.
-    out = S.flag_incomplete(rank_only, "event_division_id").unionByName(
-        S.flag_incomplete(ranked, "event_division_id"))
-    return out.select(*DIV, "athlete_id", F.col("place").cast("int"), "incomplete")
+    heats = docs.select(*DIV, "rank_only", F.posexplode("ed.heats").alias("heat_pos", "heat"))
+    heats = heats.filter(~F.col("rank_only") | (F.col("heat_pos") == 0))
+    res = heats.select(*DIV, "rank_only", F.coalesce("heat.roundPosition", F.lit(0)).alias("round_position"),
+                       F.explode("heat.result").alias("r"))
+    res = res.filter(F.col("r.athleteId").isNotNull()).select(
+        *DIV, "rank_only", "round_position", F.col("r.athleteId").alias("athlete_id"),
+        F.col("r.place").try_cast("int").alias("place"))
+    best = res.groupBy(*DIV, "athlete_id").agg(
+        F.bool_or("rank_only").alias("rank_only"),
+        F.min(S.finish_key(F.col("round_position"), F.coalesce("place", F.lit(S.MISSING_PLACE)))).alias("k"),
+        F.min("place").alias("given_place"),
+    )
+    division = Window.partitionBy("event_division_id")
+    ranked = best.withColumn("heat_rank", F.rank().over(division.orderBy("k")))
+    placed = ranked.withColumn(
+        "place", F.when(F.col("rank_only"), F.col("given_place")).otherwise(F.col("heat_rank")).cast("int"))
+    out = placed.withColumn("incomplete", F.count_if(F.col("place") == 1).over(division) > 1)
+    return out.select(*DIV, "athlete_id", "place", "incomplete")
 
 
 def division_standings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,21 +24,25 @@ def ids_from_file_name(file_name: F.Column) -> tuple[F.Column, F.Column]:
 def current_landings(raw: DataFrame) -> DataFrame:
     """One row per file name: its latest landing, with the number of landings.
 
-    ``max_by`` is computed with map-side partial aggregation, so a file landed
-    thousands of times still sends one candidate per input partition across the
-    shuffle.  Landings equal in file name and time are copies, so ties do not matter.
+    The latest landing time per file is found on the key columns alone (a hash
+    aggregation over small rows); joining it back keeps only current landings, so
+    older bodies are dropped before any body crosses the network.  The key table
+    grows with the number of files, not with their size: adaptive execution
+    broadcasts it when its measured size allows, making the filter map-side, and
+    otherwise joins on ``file_name``, a partitioning the final per-file pick reuses.
+    Landings equal in file name and time are copies, so the pick among them is free.
     """
-    latest = raw.groupBy("file_name").agg(
-        F.max_by(F.struct("landed_at", "body"), "landed_at").alias("cur"),
-        F.count(F.lit(1)).alias("landings"),
-    )
+    latest = raw.select("file_name", "landed_at").groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("landings"))
+    cur = raw.join(latest, ["file_name", "landed_at"])
+    one = cur.groupBy("file_name").agg(F.max_by(F.struct("landed_at", "landings", "body"), "landed_at").alias("cur"))
     event_id, division_id = ids_from_file_name(F.col("file_name"))
-    return latest.select(
+    return one.select(
         event_id.alias("event_id"),
         division_id.alias(DOC_KEY),
         "file_name",
         F.col("cur.landed_at").alias("landed_at"),
-        "landings",
+        F.col("cur.landings").alias("landings"),
         F.col("cur.body").alias("body"),
     )
 
