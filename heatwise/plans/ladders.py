@@ -184,7 +184,7 @@ def ladder_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     ranks = apply_corrections(tour_final_ranks(spark, base_dir), rules)
     ranks = ranks.withColumn("athlete_id", join_key(drop_first_word(F.col("name")), "sail_no"))
     for name, df in tables.items():
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", "event_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_id").parquet(f"{out_dir}/{name}"))
     ranks.write.mode("overwrite").parquet(f"{out_dir}/final_ranks")
     return spark.read.parquet(f"{out_dir}/final_ranks")

@@ -187,7 +187,9 @@ def write_division_facts(spark: SparkSession, base_dir: str, out_dir: str) -> di
     paths = {}
     for name, df in tables.items():
         path = f"{out_dir}/{name}"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalance on the partition column: adaptive execution gathers each event's
+        # rows into few files, merges small events and splits an oversized one.
+        (df.hint("rebalance", "event_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_id").parquet(path))
         paths[name] = path
     rejects = f"{out_dir}/division_document_rejects"
