@@ -172,3 +172,42 @@ items AS (
 )
 SELECT DISTINCT org, e->>'$.id' AS id FROM items WHERE e->>'$.status' = 'results_published'
 """
+
+CATALOG_EVENTS_SQL = r"""
+WITH polls AS (SELECT DISTINCT ON (poll_id) * FROM catalog_polls WHERE json_valid(body)),
+items AS (
+    SELECT poll_id, org, polled_at,
+           unnest(json_extract(body, '$.data.organisationByShortName.events[*]')) AS e,
+           generate_subscripts(json_extract(body, '$.data.organisationByShortName.events[*]'), 1) - 1 AS item_pos
+    FROM polls
+)
+SELECT poll_id, org, polled_at, CAST(item_pos AS INTEGER) AS item_pos, e->>'$.id' AS id, e->>'$.name' AS name,
+       e->>'$.status' AS status, e->>'$.date' AS date, TRY_CAST(e->>'$.daysWindow' AS INTEGER) AS days_window
+FROM items
+"""
+
+# Items of each organisation's latest poll, as a common table expression for the SQL below and in sync.
+LATEST_POLL_ITEMS_SQL = r"""
+polls AS (SELECT DISTINCT ON (poll_id) * FROM catalog_polls),
+latest AS (SELECT org, arg_max(poll_id, (polled_at, poll_id)) AS poll_id FROM polls GROUP BY org),
+items AS (
+    SELECT p.org, p.poll_id, p.polled_at,
+           unnest(json_extract(p.body, '$.data.organisationByShortName.events[*]')) AS e,
+           generate_subscripts(json_extract(p.body, '$.data.organisationByShortName.events[*]'), 1) AS item_pos
+    FROM polls p JOIN latest USING (org, poll_id) WHERE json_valid(p.body)
+)
+"""
+
+EVENTS_WITH_DIVISIONS_SQL = "WITH " + LATEST_POLL_ITEMS_SQL + r""",
+events AS (
+    SELECT org, e->>'$.id' AS event_id, arg_max(e->>'$.name', item_pos) AS name
+    FROM items GROUP BY org, e->>'$.id'
+),
+lists AS (SELECT event_id, arg_max(body, landed_at) AS body FROM division_lists GROUP BY event_id),
+divisions AS (
+    SELECT event_id, d->>'$.id' AS event_division_id, d->>'$.division.name' AS division_name
+    FROM (SELECT event_id, unnest(json_extract(body, '$.data.event.eventDivisions[*]')) AS d FROM lists WHERE json_valid(body))
+)
+SELECT org, e.event_id, name, event_division_id, division_name
+FROM events e LEFT JOIN divisions d ON e.event_id = d.event_id
+"""

@@ -326,3 +326,69 @@ SELECT event_division_id, heat_id, athlete_id,
 FROM rides
 GROUP BY 1, 2, 3
 """
+
+DIVISION_HEAT_SCORES_SQL = "WITH " + CURRENT_DIVISION_DOCS_SQL + r""",
+ride_lists AS (
+    SELECT event_id, event_division_id, heat_id, r->>'$.athleteId' AS athlete_id, r,
+           unnest(json_keys(r, '$.rides')) AS k, generate_subscripts(json_keys(r, '$.rides'), 1) AS key_pos
+    FROM result_rows
+    WHERE NOT rank_only
+),
+ride_arrays AS (
+    SELECT event_id, event_division_id, heat_id, athlete_id, key_pos, r,
+           CAST(json_extract(json_extract(r, '$.rides'), '$."' || k || '"') AS JSON[]) AS arr
+    FROM ride_lists
+),
+rides AS (
+    SELECT event_id, event_division_id, heat_id, athlete_id, key_pos, r,
+           unnest(arr) AS ride, generate_subscripts(arr, 1) AS ride_pos
+    FROM ride_arrays
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY event_division_id, heat_id, r ORDER BY key_pos, ride_pos) AS ride_no
+    FROM rides
+)
+SELECT event_id, event_division_id, heat_id, athlete_id, CAST(ride_no AS INTEGER) AS ride_no,
+       TRY_CAST(ride->>'$.total' AS DECIMAL(10,2)) AS score,
+       TRY_CAST(ride->>'$.modified_total' AS DECIMAL(10,2)) AS modified_total,
+       ride->>'$.modifier' AS modifier,
+       regexp_replace(ride->>'$.category', 's+$', '') AS type,
+       TRY_CAST(ride->>'$.scoring_ride' AS BOOLEAN) AS counting,
+       CAST(coalesce(sum(TRY_CAST(ride->>'$.total' AS DECIMAL(10,2)))
+                FILTER (WHERE TRY_CAST(ride->>'$.scoring_ride' AS BOOLEAN))
+                OVER (PARTITION BY event_division_id, heat_id, athlete_id), 0) AS DECIMAL(12,2)) AS total_points
+FROM numbered
+"""
+
+RANK_ONLY_DIVISIONS_SQL = "WITH " + CURRENT_DIVISION_DOCS_SQL + r"""
+SELECT event_id, event_division_id, rank_only,
+       CAST(coalesce(json_array_length(ed, '$.heats[0].result'), 0) AS INTEGER) AS first_heat_results
+FROM flagged
+"""
+
+COMPETITOR_ATHLETES_SQL = "WITH " + CURRENT_DIVISION_DOCS_SQL + r""",
+comps AS (
+    SELECT event_division_id, h->>'$.id' AS heat_id, unnest(json_extract(h, '$.competitors[*]')) AS c
+    FROM heat_rows
+)
+SELECT event_division_id, heat_id, c->>'$.athlete.id' AS id, c->>'$.athlete.name' AS name,
+       c->>'$.athlete.image' AS image, c->>'$.athlete.dob' AS dob, c->>'$.athlete.nationality' AS nationality
+FROM comps
+WHERE c->>'$.athlete.id' IS NOT NULL
+"""
+
+LAND_DIVISION_DOCS_SQL = r"""
+WITH cur AS (
+    SELECT file_name, max(landed_at) AS landed_at, count(*) AS landings, arg_max(body, landed_at) AS body
+    FROM division_docs GROUP BY file_name
+),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.data.eventDivision') END AS ed FROM cur
+),
+flagged AS (SELECT *, coalesce(json_type(ed) = 'OBJECT', false) AS valid FROM parsed)
+SELECT regexp_extract_all(file_name, '\d+')[1] AS event_id, regexp_extract_all(file_name, '\d+')[2] AS event_division_id,
+       landed_at, landings, valid,
+       CASE WHEN valid THEN ed->>'$.division.name' END AS division_name,
+       CASE WHEN valid THEN CAST(coalesce(json_array_length(ed, '$.heats'), 0) AS INTEGER) END AS heats
+FROM flagged
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatwise.operators import sync as Y
+from heatwise.plans.catalog import LATEST_POLL_ITEMS_SQL
 from heatwise.sources import state as versioned
 from heatwise.sources.catalog import latest_poll_ids, snapshot_events
 from heatwise.sources.tables import read_table
@@ -97,3 +98,34 @@ def run_sync(spark: SparkSession, base_dir: str, state_root: str, run_ts: dt.dat
     summary = Y.sync_summary(written, Y.diff_snapshot(state, snap))
     missing = Y.missing_from_snapshot(state, snap)
     return {"path": path, "state": written, "missing": missing, "summary": summary}
+
+
+# Reference SQL (DuckDB) for the snapshot jobs above, stated from their definitions over the
+# landed tables; the tests compare each job with it.  The status label capitalises every
+# letter that follows a non-letter, after underscores become spaces.
+SNAPSHOT_SQL = "WITH " + LATEST_POLL_ITEMS_SQL + r""",
+typed AS (SELECT *, TRY_CAST(trim(e->>'$.id') AS BIGINT) AS id FROM items),
+snap AS (
+    SELECT id, arg_max(e->>'$.status', (polled_at, poll_id, item_pos)) AS raw_status,
+           bool_or(true) AS present
+    FROM typed WHERE id IS NOT NULL GROUP BY id
+),
+labelled AS (SELECT id, CASE WHEN raw_status IS NOT NULL THEN list_reduce(
+           list_transform(range(1, length(raw_status) + 1), lambda i:
+               CASE WHEN i = 1 OR NOT regexp_matches(substr(replace(raw_status, '_', ' '), i - 1, 1), '\p{L}')
+                    THEN upper(substr(replace(raw_status, '_', ' '), i, 1))
+                    ELSE lower(substr(replace(raw_status, '_', ' '), i, 1)) END),
+           lambda a, b: a || b, '') END AS status FROM snap)
+"""
+
+SNAPSHOT_DIFF_SQL = SNAPSHOT_SQL + r"""
+SELECT l.id, s.status AS old_status, l.status,
+       CASE WHEN s.id IS NULL THEN 'New Event Added'
+            WHEN s.status IS DISTINCT FROM l.status THEN coalesce(s.status, 'None') || ' -> ' || coalesce(l.status, 'None')
+            ELSE '' END AS updates
+FROM labelled l LEFT JOIN event_state s ON s.id = l.id
+"""
+
+MISSING_EVENTS_SQL = SNAPSHOT_SQL + r"""
+SELECT s.id, s.name, s.status FROM event_state s WHERE s.id NOT IN (SELECT id FROM labelled)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import decimal
 
 import duckdb
@@ -16,6 +17,8 @@ LANDED = [
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import bag, duckdb_rows
 
-from heatwise.plans import athletes, catalog, results, tour
+from heatwise.plans import athletes, catalog, results, sync, tour
 
 CASES = {
     "division_heat_results": (results.division_heat_results, results.DIVISION_HEAT_RESULTS_SQL),
@@ -18,6 +18,14 @@ CASES = {
     "published_events": (catalog.published_events, catalog.PUBLISHED_EVENTS_SQL),
     "latest_roster_record": (athletes.latest_roster_record, athletes.LATEST_ROSTER_RECORD_SQL),
     "url_params": (tour.url_params, tour.URL_PARAMS_SQL),
+    "division_heat_scores": (results.division_heat_scores, results.DIVISION_HEAT_SCORES_SQL),
+    "rank_only_divisions": (results.rank_only_divisions, results.RANK_ONLY_DIVISIONS_SQL),
+    "competitor_athletes": (results.competitor_athletes, results.COMPETITOR_ATHLETES_SQL),
+    "land_division_docs": (results.land_division_docs, results.LAND_DIVISION_DOCS_SQL),
+    "catalog_events": (catalog.catalog_events, catalog.CATALOG_EVENTS_SQL),
+    "events_with_divisions": (catalog.events_with_divisions, catalog.EVENTS_WITH_DIVISIONS_SQL),
+    "snapshot_diff": (sync.snapshot_diff, sync.SNAPSHOT_DIFF_SQL),
+    "missing_events": (sync.missing_events, sync.MISSING_EVENTS_SQL),
 }
 
 
