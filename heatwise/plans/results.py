@@ -21,19 +21,19 @@ from heatwise.sources.tables import read_table
 DIV = D.DIV
 
 
-def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_division_docs(read_table(spark, base_dir, "division_docs"))
 
 
 def _scored_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid current documents that carry real heats (not rank-only)."""
-    docs = D.with_rank_only(_docs(spark, base_dir).filter("valid"))
+    docs = D.with_rank_only(current_docs(spark, base_dir).filter("valid"))
     return docs.filter(~F.col("rank_only"))
 
 
 def land_division_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """One status row per landed file: current landing, number of landings, validity, name, heats."""
-    docs = _docs(spark, base_dir)
+    docs = current_docs(spark, base_dir)
     return docs.select(
         *DIV,
         "landed_at",
@@ -49,7 +49,7 @@ def write_landed_division_docs(spark: SparkSession, base_dir: str, out_dir: str)
 
     Both writes overwrite their folder, so rerunning after a stop gives the same tables.
     """
-    docs = _docs(spark, base_dir)
+    docs = current_docs(spark, base_dir)
     paths = {"documents": f"{out_dir}/division_documents", "rejects": f"{out_dir}/division_document_rejects"}
     (docs.filter("valid").select(*DIV, "file_name", "landed_at", "landings", "ed")
         .write.mode("overwrite").parquet(paths["documents"]))
@@ -60,7 +60,7 @@ def write_landed_division_docs(spark: SparkSession, base_dir: str, out_dir: str)
 
 def rank_only_divisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag each current valid document whose standings were entered as a single dummy heat."""
-    docs = _docs(spark, base_dir).filter("valid")
+    docs = current_docs(spark, base_dir).filter("valid")
     return docs.select(
         *DIV,
         D.rank_only_flag(F.col("ed")).alias("rank_only"),
@@ -135,12 +135,12 @@ def standings_from_docs(docs: DataFrame) -> DataFrame:
 
 def division_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final standings of every division; ``incomplete`` marks divisions with several winners."""
-    return standings_from_docs(_docs(spark, base_dir))
+    return standings_from_docs(current_docs(spark, base_dir))
 
 
 def competitor_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Athlete records listed as heat competitors in current division documents."""
-    return D.competitors(_docs(spark, base_dir).filter("valid"))
+    return D.competitors(current_docs(spark, base_dir).filter("valid"))
 
 
 def top_ride_scores(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
@@ -165,27 +165,34 @@ def approx_athletes_per_year(spark: SparkSession, base_dir: str, rsd: float = 0.
         F.approx_count_distinct("r.athleteId", rsd).cast("long").alias("athletes"))
 
 
-def write_division_facts(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the four heats-provider fact tables and the rejects, partitioned by event.
-
-    All outputs come from the same current documents.  Partitions are overwritten
-    dynamically per event, so a re-landed division replaces its rows and a rerun on
-    unchanged input writes identical tables.
-    """
-    docs = _docs(spark, base_dir)
-    docs = docs.persist()
+def fact_tables(docs: DataFrame) -> dict[str, DataFrame]:
+    """The four heats-provider fact tables of parsed current documents."""
     scored = D.with_rank_only(docs.filter("valid")).filter(~F.col("rank_only"))
     prog = S.bracket_layout(
         D.heat_progression(scored), "event_division_id",
         [F.col("heat_order").asc_nulls_last(), F.col("heat_id").asc_nulls_last()])
-    tables = {
-        "heat_progression": prog,
+    return {
+        "heat_progression": prog.select(
+            *DIV, "sex", "round_name", "round_order", "heat_id", "heat_order",
+            "total_winners_progressing", "winners_progressing_to_round_order",
+            "total_losers_progressing", "losers_progressing_to_round_order",
+            "total_round_heats", "max_heats", "actual_heat_order", "y_pos"),
         "heat_results": D.heat_results(scored),
         "heat_scores": D.heat_scores(scored),
         "final_ranks": standings_from_docs(docs),
     }
+
+
+def write_division_facts(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the four heats-provider fact tables and the rejects, partitioned by event.
+
+    All outputs come from the same current documents, parsed once and kept for the
+    five writes.  Partitions are overwritten dynamically per event, so a re-landed
+    division replaces its rows and a rerun on unchanged input writes identical tables.
+    """
+    docs = current_docs(spark, base_dir).persist()
     paths = {}
-    for name, df in tables.items():
+    for name, df in fact_tables(docs).items():
         path = f"{out_dir}/{name}"
         # Rebalance on the partition column: adaptive execution gathers each event's
         # rows into few files, merges small events and splits an oversized one.
