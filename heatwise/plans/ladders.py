@@ -9,7 +9,7 @@ from heatwise.functions.text import digits_to_int, drop_first_word, elimination_
 from heatwise.operators.rules import apply_corrections, deny
 from heatwise.operators.standings import bracket_layout
 from heatwise.plans.tour import tour_final_ranks
-from heatwise.session import scratch_path
+from heatwise.session import partitioned_write, run_concurrently, scratch_path
 from heatwise.sources import ladders as L
 from heatwise.sources.tables import read_table
 
@@ -183,8 +183,7 @@ def ladder_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     rules = read_table(spark, base_dir, "fix_rules")
     ranks = apply_corrections(tour_final_ranks(spark, base_dir), rules)
     ranks = ranks.withColumn("athlete_id", join_key(drop_first_word(F.col("name")), "sail_no"))
-    for name, df in tables.items():
-        (df.hint("rebalance", "event_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_id").parquet(f"{out_dir}/{name}"))
-    ranks.write.mode("overwrite").parquet(f"{out_dir}/final_ranks")
+    writes = {name: partitioned_write(df, f"{out_dir}/{name}") for name, df in tables.items()}
+    writes["final_ranks"] = lambda: ranks.write.mode("overwrite").parquet(f"{out_dir}/final_ranks")
+    run_concurrently(writes)
     return spark.read.parquet(f"{out_dir}/final_ranks")

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from heatwise.operators import divisions as D
 from heatwise.operators import standings as S
-from heatwise.session import scratch_path
+from heatwise.session import partitioned_write, run_concurrently, scratch_path
 from heatwise.sources.documents import current_division_docs
 from heatwise.sources.tables import read_table
 
@@ -22,6 +22,7 @@ DIV = D.DIV
 
 
 def current_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest landing of every division document, parsed."""
     return current_division_docs(read_table(spark, base_dir, "division_docs"))
 
 
@@ -165,6 +166,9 @@ def approx_athletes_per_year(spark: SparkSession, base_dir: str, rsd: float = 0.
         F.approx_count_distinct("r.athleteId", rsd).cast("long").alias("athletes"))
 
 
+FACT_TABLES = ("heat_progression", "heat_results", "heat_scores", "final_ranks")
+
+
 def fact_tables(docs: DataFrame) -> dict[str, DataFrame]:
     """The four heats-provider fact tables of parsed current documents."""
     scored = D.with_rank_only(docs.filter("valid")).filter(~F.col("rank_only"))
@@ -191,18 +195,14 @@ def write_division_facts(spark: SparkSession, base_dir: str, out_dir: str) -> di
     division replaces its rows and a rerun on unchanged input writes identical tables.
     """
     docs = current_docs(spark, base_dir).persist()
-    paths = {}
-    for name, df in fact_tables(docs).items():
-        path = f"{out_dir}/{name}"
-        # Rebalance on the partition column: adaptive execution gathers each event's
-        # rows into few files, merges small events and splits an oversized one.
-        (df.hint("rebalance", "event_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_id").parquet(path))
-        paths[name] = path
-    rejects = f"{out_dir}/division_document_rejects"
-    docs.filter(~F.col("valid")).select(*DIV, "file_name", "landed_at", "body_length") \
-        .write.mode("overwrite").parquet(rejects)
-    paths["rejects"] = rejects
+    docs.count()
+
+    paths = {name: f"{out_dir}/{name}" for name in FACT_TABLES}
+    paths["rejects"] = f"{out_dir}/division_document_rejects"
+    writes = {name: partitioned_write(df, paths[name]) for name, df in fact_tables(docs).items()}
+    writes["rejects"] = lambda: (docs.filter(~F.col("valid")).select(*DIV, "file_name", "landed_at", "body_length")
+                                 .write.mode("overwrite").parquet(paths["rejects"]))
+    run_concurrently(writes)
     docs.unpersist()
     return paths
 

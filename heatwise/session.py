@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +63,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared checkpoint folder for one run's tables."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def run_concurrently(actions: dict[str, Callable[[], object]], max_jobs: int = 4) -> dict[str, object]:
+    """Run independent Spark actions (typically table writes) as concurrent jobs.
+
+    The scheduler interleaves their tasks, so one job's fixed costs (file commits,
+    a short final stage) overlap with the others' work instead of adding up.  Every
+    action runs to its end; the first failure is then raised.
+    """
+    if not actions:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_jobs, len(actions))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
+def partitioned_write(df: DataFrame, path: str, *columns: str) -> Callable[[], None]:
+    """A parquet write of ``df`` partitioned by ``columns`` (default ``event_id``), to run later.
+
+    Rows are rebalanced on the partition columns first, so adaptive execution gathers
+    each partition's rows into few files, merges small partitions and splits an
+    oversized one.  Partitions are overwritten dynamically: a rerun replaces exactly
+    the partitions it produces again.
+    """
+    columns = columns or ("event_id",)
+    return lambda: (df.hint("rebalance", *columns).write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
