@@ -21,51 +21,73 @@ def ids_from_file_name(file_name: F.Column) -> tuple[F.Column, F.Column]:
     return F.get(runs, 0), F.get(runs, 1)
 
 
+def with_row_identity(scan: DataFrame) -> DataFrame:
+    """Add ``row_file`` and ``row_index``, the position of every row in its parquet file.
+
+    ``scan`` must come straight from a file scan.  The pair names one row exactly
+    and is the same on every read, so a pick made on it survives task retries.
+    """
+    return scan.select("*", F.col("_metadata.file_path").alias("row_file"),
+                       F.col("_metadata.row_index").alias("row_index"))
+
+
 def current_landings(raw: DataFrame) -> DataFrame:
     """One row per file name: its latest landing, with the number of landings.
 
-    The latest landing time per file is found on the key columns alone (a hash
-    aggregation over small rows); joining it back keeps only current landings, so
-    older bodies are dropped before any body crosses the network.  The key table
-    grows with the number of files, not with their size: adaptive execution
-    broadcasts it when its measured size allows, making the filter map-side, and
-    otherwise joins on ``file_name``, a partitioning the final per-file pick reuses.
-    Landings equal in file name and time are copies, so the pick among them is free.
+    The pick is made on the key columns alone: one aggregation over small rows
+    finds, per file, the latest landing time, the number of landings, and one row
+    position among the copies landed at that time (copies are equal rows, so any
+    one will do; the largest position is taken so every run picks the same row).
+    Joining that key table back keeps exactly one row per file; bodies are never
+    aggregated.  The key table grows with the number of files, not with their
+    size: when its measured size allows, adaptive execution broadcasts it and the
+    pick is a map-side filter, so no body crosses the network; otherwise the join
+    shuffles bodies once.
+
+    ``raw`` needs ``file_name``, ``landed_at`` and ``body``; with the row identity
+    of :func:`with_row_identity` the pick uses it, without it (a micro-batch of a
+    stream) the copies are collapsed by an aggregation over the current rows.
     """
-    latest = raw.select("file_name", "landed_at").groupBy("file_name").agg(
-        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("landings"))
-    cur = raw.join(latest, ["file_name", "landed_at"])
-    one = cur.groupBy("file_name").agg(F.max_by(F.struct("landed_at", "landings", "body"), "landed_at").alias("cur"))
     event_id, division_id = ids_from_file_name(F.col("file_name"))
-    return one.select(
-        event_id.alias("event_id"),
-        division_id.alias(DOC_KEY),
-        "file_name",
-        F.col("cur.landed_at").alias("landed_at"),
-        F.col("cur.landings").alias("landings"),
-        F.col("cur.body").alias("body"),
-    )
+    if "row_index" not in raw.columns:
+        latest = raw.select("file_name", "landed_at").groupBy("file_name").agg(
+            F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("landings"))
+        cur = raw.join(latest, ["file_name", "landed_at"])
+        one = cur.groupBy("file_name").agg(
+            F.max_by(F.struct("landed_at", "landings", "body"), "landed_at").alias("cur"))
+        return one.select(event_id.alias("event_id"), division_id.alias(DOC_KEY), "file_name",
+                          *[F.col(f"cur.{c}").alias(c) for c in ("landed_at", "landings", "body")])
+    pick = F.max(F.struct("landed_at", "row_file", "row_index"))
+    latest = raw.select("file_name", "landed_at", "row_file", "row_index").groupBy("file_name").agg(
+        pick.alias("pick"), F.count(F.lit(1)).alias("landings"))
+    latest = latest.select("file_name", "landings", "pick.*")
+    cur = raw.join(latest, ["file_name", "landed_at", "row_file", "row_index"])
+    return cur.select(event_id.alias("event_id"), division_id.alias(DOC_KEY), "file_name",
+                      "landed_at", "landings", "body")
 
 
 def parse_division_docs(docs: DataFrame) -> DataFrame:
-    """Parse ``body`` with the declared schema; ``valid`` tells whether it holds data.eventDivision."""
-    parsed = docs.withColumn("doc", F.from_json("body", schemas.DIVISION_DOC, schemas.JSON_OPTIONS))
-    ed = F.col("doc.data.eventDivision")
-    return parsed.select(
-        *[c for c in docs.columns if c != "body"],
-        F.length("body").alias("body_length"),
-        ed.isNotNull().alias("valid"),
-        ed.alias("ed"),
-    )
+    """Parse ``body`` with the declared schema; ``valid`` tells whether it holds data.eventDivision.
+
+    The parse is the costliest step of every document job, so it runs once per
+    document: its result comes out of a one-element generator, and filters on
+    parsed fields (validity, non-empty heats) stop there instead of being pushed
+    below it as copies of the parse.
+    """
+    ed = F.from_json("body", schemas.DIVISION_DOC, schemas.JSON_OPTIONS).getField("data").getField("eventDivision")
+    parsed = F.struct(F.length("body").alias("body_length"), ed.alias("ed"))
+    kept = [c for c in docs.columns if c != "body"]
+    out = docs.select(*kept, F.inline(F.array(parsed)))
+    return out.select(*kept, "body_length", F.col("ed").isNotNull().alias("valid"), "ed")
 
 
 def current_division_docs(raw: DataFrame) -> DataFrame:
     """Current, parsed division documents, one row per file.
 
-    Bodies cross the network once, in the per-file aggregation; later steps
-    shuffle only the small exploded rows they group or rank.
+    ``raw`` is the landed table as scanned; bodies are read once, parsed once and
+    (when the file index is broadcast) never shuffled.
     """
-    cur = current_landings(raw.select("file_name", "landed_at", "body"))
+    cur = current_landings(with_row_identity(raw.select("file_name", "landed_at", "body")))
     return parse_division_docs(cur)
 
 
