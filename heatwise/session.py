@@ -42,16 +42,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "heatw
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
-    On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach;
-    it is only filled with a local folder when the session leaves it unset, as in tests.
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor can reach;
+    only a local session, where driver and executors are one process, falls back to a
+    temporary folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
         current = tempfile.mkdtemp(prefix="heatwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
+    # Spark appends a folder of its own to the configured one; callers get the one in use.
+    return context.getCheckpointDir() or current
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
