@@ -31,6 +31,9 @@ from heatwise.llm.tables import read_table
 LANE = 512
 CACHE_PIECES = 400_000
 BATCH_CHARS = 2_000_000
+NO_MERGE = np.iinfo(np.int32).max
+#: Pieces of up to so many bytes are merged side by side, in matrices of these widths.
+WIDTHS = (8, 12, 16, 24, 40)
 
 # character symbols, as seen with the next characters
 LETTER, NUMBER, OTHER, SPACES, PREFIX, SINGLE, SHORT, LONG, BREAK = range(9)
@@ -120,51 +123,96 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge neighbouring parts, lowest rank first and leftmost among equals."""
-    if piece in ranks:
-        return [ranks[piece]]
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    if len(parts) > 64:
-        return _merge_long(parts, ranks)
-    top = len(ranks) + 1
-    scores = [ranks.get(a + b, top) for a, b in zip(parts, parts[1:])]
-    while scores:
-        best = min(scores)
-        if best == top:
-            break
-        i = scores.index(best)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        del scores[i]
-        if i < len(scores):
-            scores[i] = ranks.get(parts[i] + parts[i + 1], top)
-        if i:
-            scores[i - 1] = ranks.get(parts[i - 1] + parts[i], top)
-    return [ranks[p] for p in parts]
-
-
-def _merge_long(parts: list[bytes], ranks: dict[bytes, int]) -> list[int]:
-    """The same for long pieces, with a heap of pairs over a linked list."""
-    n = len(parts)
-    left, right = list(range(-1, n - 1)), [*range(1, n), -1]
-    heap = [(ranks[p], i, p) for i in range(n - 1) if (p := parts[i] + parts[i + 1]) in ranks]
-    heapq.heapify(heap)
-    while heap:
-        _, i, joined = heapq.heappop(heap)
-        j = right[i]
-        if not parts[i] or j < 0 or parts[i] + parts[j] != joined:
-            continue  # one side has changed since
-        parts[i], parts[j] = joined, b""
-        right[i] = right[j]
-        if right[j] >= 0:
-            left[right[j]] = i
-        for a, b in ((left[i], i), (i, right[i])):
-            if a >= 0 and b >= 0 and (p := parts[a] + parts[b]) in ranks:
-                heapq.heappush(heap, (ranks[p], a, p))
-    return [ranks[p] for p in parts if p]
-
-
-def encode_texts(texts: list[str], ranks: dict[bytes, int], cache: dict[str, bytes]) -> list[bytes]:
+class Merges:
+    """Token pairs that merge, as sorted keys (left id, right id) with the merged id.
+
+    Ids equal ranks, so the merged id also says which pair comes first.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = sorted((ranks[token[:k]] << 32 | ranks[token[k:]], rank) for token, rank in ranks.items()
+                       for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks)
+        table = np.array(pairs or [(0, 0)], np.int64)
+        self.keys, self.merged = np.ascontiguousarray(table[:, 0]), table[:, 1].astype(np.int32)
+        if not pairs:
+            self.merged[:] = NO_MERGE
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+
+    def lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merged ids, or NO_MERGE; an id below 0 is padding."""
+        key = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.merged[at], NO_MERGE)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of every piece; each round merges the first-ranked, leftmost pair of each."""
+        out: list[bytes] = [b""] * len(pieces)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        low = 0
+        for width in WIDTHS:
+            rows = np.flatnonzero((sizes > low) & (sizes <= width))
+            low = width
+            for begin in range(0, len(rows), 20_000):
+                self._merge_rows(pieces, rows[begin:begin + 20_000], width, out)
+        for i in np.flatnonzero(sizes > low).tolist():
+            out[i] = self._merge_long(pieces[i])
+        return out
+
+    def _merge_rows(self, pieces: list[bytes], rows: np.ndarray, width: int, out: list[bytes]) -> None:
+        data = np.frombuffer(b"".join(pieces[i].ljust(width, b"\0") for i in rows), np.uint8).reshape(-1, width)
+        size = np.fromiter((len(pieces[i]) for i in rows), np.int64, len(rows))
+        column = np.arange(width)
+        ids = np.where(column < size[:, None], self.single[data], -1).astype(np.int32)
+        best = np.full(ids.shape, NO_MERGE, np.int32)
+        best[:, :-1] = self.lookup(ids[:, :-1], ids[:, 1:])
+        while len(rows):
+            at = best.argmin(1)
+            row = np.arange(len(rows))
+            new = best[row, at]
+            done = new == NO_MERGE
+            if done.any():
+                for i, line, n in zip(rows[done].tolist(), ids[done].astype("<u4"), (ids[done] >= 0).sum(1).tolist()):
+                    out[i] = line[:n].tobytes()
+                rows, ids, best, at, new = rows[~done], ids[~done], best[~done], at[~done], new[~done]
+                row = np.arange(len(rows))
+                if not len(rows):
+                    break
+            # close the gap that the merged pair leaves
+            after = column[:-1] > at[:, None]
+            ids[:, :-1] = np.where(after, ids[:, 1:], ids[:, :-1])
+            best[:, :-1] = np.where(after, best[:, 1:], best[:, :-1])
+            ids[:, -1], best[:, -1] = -1, NO_MERGE
+            ids[row, at] = new
+            best[row, at] = self.lookup(new, ids[row, np.minimum(at + 1, width - 1)])
+            best[at == width - 1, -1] = NO_MERGE
+            inner = at > 0
+            best[row[inner], at[inner] - 1] = self.lookup(ids[row[inner], at[inner] - 1], new[inner])
+
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The same for one long piece, with a heap of pairs over a linked list."""
+        ids = self.single[np.frombuffer(piece, np.uint8)]
+        first = self.lookup(ids[:-1], ids[1:])
+        heap = [(r, i, a, b) for i, (r, a, b) in enumerate(zip(first.tolist(), ids[:-1].tolist(), ids[1:].tolist())) if r != NO_MERGE]
+        heapq.heapify(heap)
+        part, n = ids.tolist(), len(ids)
+        left, right = list(range(-1, n - 1)), [*range(1, n), -1]
+        while heap:
+            new, i, a, b = heapq.heappop(heap)
+            j = right[i]
+            if j < 0 or part[i] != a or part[j] != b:
+                continue  # one side has changed since
+            part[i], part[j], right[i] = new, -1, right[j]
+            if right[j] >= 0:
+                left[right[j]] = i
+            for x, y in ((left[i], i), (i, right[i])):
+                if x >= 0 and y >= 0:
+                    r = int(self.lookup(np.array([part[x]]), np.array([part[y]]))[0])
+                    if r != NO_MERGE:
+                        heapq.heappush(heap, (r, x, part[x], part[y]))
+        return np.array([t for t in part if t >= 0], "<u4").tobytes()
+
+
+def encode_texts(texts: list[str], merges: Merges, cache: dict[str, bytes]) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers."""
     joined = "\0".join([*texts, ""])
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -176,8 +224,8 @@ def encode_texts(texts: list[str], ranks: dict[bytes, int], cache: dict[str, byt
     pieces = [joined[a:b] for a, b in zip(at, [*at[1:], len(joined)])]
     if len(cache) > CACHE_PIECES:
         cache.clear()
-    for p in set(pieces).difference(cache):
-        cache[p] = np.array(merge(p.encode("utf-8", "replace"), ranks), "<u4").tobytes()
+    new = list(set(pieces).difference(cache))
+    cache.update(zip(new, merges.merge([p.encode("utf-8", "replace") for p in new])))
     out, begin = [], 0
     for end in np.searchsorted(starts, ends).tolist():  # each separator is a piece of its own
         out.append(b"".join(map(cache.__getitem__, pieces[begin:end])))
@@ -214,7 +262,7 @@ _CACHES: dict[int, dict[str, bytes]] = {}
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Binary column of a text column's token ids; a null text counts as empty."""
-    key = zlib.crc32(b"\n".join(ranks))
+    key, merges = zlib.crc32(b"\n".join(ranks)), Merges(ranks)
 
     @F.pandas_udf("binary")
     def apply(texts: pd.Series) -> pd.Series:
@@ -224,9 +272,9 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
             batch.append(t)
             chars += len(t)
             if chars >= BATCH_CHARS:
-                out += encode_texts(batch, ranks, cache)
+                out += encode_texts(batch, merges, cache)
                 batch, chars = [], 0
-        out += encode_texts(batch, ranks, cache)
+        out += encode_texts(batch, merges, cache)
         return pd.Series(out, dtype=object)
 
     return apply(text)
