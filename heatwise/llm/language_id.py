@@ -6,8 +6,7 @@ document's distribution is the normalised mean of its bytes' log-probabilities.
 overlap by a few bytes so that every labelled byte has context on both sides, and
 windows of many documents run side by side as rows of one matrix.
 
-The gates use ``x / (1 + |x|)`` in place of the hyperbolic tangent: the same shape at a
-quarter of the cost.  The network is trained in numpy by backpropagation through time on
+The network is trained in numpy by backpropagation through time on
 a bounded sample of labelled documents.
 """
 
@@ -20,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatwise.llm.recurrent import Adam, Cell, new_cell
 from heatwise.llm.tables import hash_order, id_remainder, read_table
 
 HIDDEN = 8
@@ -33,101 +33,6 @@ BATCH_BYTES = 4_000_000
 UNKNOWN = "und"
 
 
-def _soft(x: np.ndarray) -> np.ndarray:
-    return x / (1 + np.abs(x))
-
-
-def _soft_slope(y: np.ndarray) -> np.ndarray:
-    """Derivative of :func:`_soft` in terms of its value."""
-    return np.square(1 - np.abs(y))
-
-
-@dataclass
-class Cell:
-    """One direction: input table (byte -> gates), recurrent matrix and candidate bias."""
-
-    table: np.ndarray      # (257, 3H); row 256 is padding
-    recurrent: np.ndarray  # (H, 3H)
-    inner: np.ndarray      # (H,)
-
-    def run(self, codes: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """Hidden states (T, lanes, H) for byte codes (T, lanes)."""
-        steps, lanes = codes.shape
-        n = len(self.inner)
-        states, trace = np.empty((steps, lanes, n), np.float32), []
-        h = np.zeros((lanes, n), np.float32)
-        for t in range(steps):
-            x = np.take(self.table, codes[t], axis=0)
-            g = h @ self.recurrent
-            zr = x[:, :2 * n]
-            zr += g[:, :2 * n]
-            zr /= 2 * (1 + np.abs(zr))
-            zr += 0.5
-            z, r = zr[:, :n], zr[:, n:]
-            inner = g[:, 2 * n:] + self.inner
-            c = x[:, 2 * n:]
-            c += r * inner
-            c /= 1 + np.abs(c)
-            if keep:
-                trace.append((h, z.copy(), r.copy(), inner, c.copy()))
-            h = c + z * (h - c)
-            states[t] = h
-        return states, trace
-
-    def pool(self, codes: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Sum of the states after the context, per lane; lanes are sorted by ``own``, longest first."""
-        n, lanes = len(self.inner), codes.shape[1]
-        gate_table, new_table = np.ascontiguousarray(self.table[:, :2 * n]), np.ascontiguousarray(self.table[:, 2 * n:])
-        gate_rec, new_rec = np.ascontiguousarray(self.recurrent[:, :2 * n]), np.ascontiguousarray(self.recurrent[:, 2 * n:])
-        h, total = np.zeros((lanes, n), np.float32), np.zeros((lanes, n), np.float32)
-        active = np.searchsorted(-own, -np.arange(len(codes)) + CONTEXT, side="left")  # lanes with own > t - CONTEXT
-        z, r = np.empty((lanes, n), np.float32), np.empty((lanes, n), np.float32)
-        for t in range(len(codes)):
-            k = active[t]
-            if not k:
-                break
-            h, row = h[:k], codes[t, :k]
-            gates = np.take(gate_table, row, axis=0)
-            gates += h @ gate_rec
-            size = np.abs(gates)
-            size += 1
-            gates /= size
-            np.multiply(gates[:, :n], 0.5, out=z[:k])
-            np.multiply(gates[:, n:], 0.5, out=r[:k])
-            inner = h @ new_rec
-            inner += self.inner
-            c = np.take(new_table, row, axis=0)
-            c += inner * (r[:k] + 0.5)
-            c /= 1 + np.abs(c)
-            h = c + (z[:k] + 0.5) * (h - c)
-            if t >= CONTEXT:
-                total[:k] += h
-        return total
-
-    def gradient(self, codes: np.ndarray, trace: list, d_states: np.ndarray) -> list[np.ndarray]:
-        """Backpropagation through time."""
-        n = len(self.inner)
-        d_table, d_rec, d_inner = np.zeros_like(self.table), np.zeros_like(self.recurrent), np.zeros_like(self.inner)
-        dh = np.zeros_like(d_states[0])
-        for t in range(len(codes) - 1, -1, -1):
-            h, z, r, inner, c = trace[t]
-            dh = dh + d_states[t]
-            dc = dh * (1 - z) * _soft_slope(c)
-            dz = dh * (h - c) * 0.5 * _soft_slope(2 * z - 1)
-            dr = dc * inner * 0.5 * _soft_slope(2 * r - 1)
-            d_gates = np.concatenate([dz, dr, dc * r], 1)
-            d_rec += h.T @ d_gates
-            d_inner += (dc * r).sum(0)
-            dx = np.concatenate([dz, dr, dc], 1)
-            for k in range(3 * n):
-                d_table[:, k] += np.bincount(codes[t], dx[:, k], len(d_table))
-            dh = dh * z + d_gates @ self.recurrent.T
-        return [d_table, d_rec, d_inner]
-
-    def parameters(self) -> list[np.ndarray]:
-        return [self.table, self.recurrent, self.inner]
-
-
 @dataclass
 class LanguageModel:
     """Both directions and the output layer over ``languages``."""
@@ -139,8 +44,8 @@ class LanguageModel:
 
     def label(self, codes: np.ndarray, keep: bool = False):
         """Log-probabilities (T, lanes, languages) of every byte."""
-        f, tf = self.forward.run(codes, keep)
-        b, tb = self.backward.run(codes[::-1], keep)
+        f, tf = self.forward.run(codes, keep=keep)
+        b, tb = self.backward.run(codes[::-1], keep=keep)
         n = f.shape[2]
         logits = f @ self.output[:n]
         logits += b[::-1] @ self.output[n:2 * n]
@@ -160,8 +65,8 @@ class LanguageModel:
         states = np.zeros((len(texts), 2 * n))
         for at in range(0, len(order), LANES):
             part = order[at:at + LANES]
-            pooled = np.concatenate([self.forward.pool(np.ascontiguousarray(ahead[part].T), own[part]),
-                                     self.backward.pool(np.ascontiguousarray(back[part].T), own[part])], 1)
+            pooled = np.concatenate([self.forward.pool(np.ascontiguousarray(ahead[part].T), own[part], CONTEXT),
+                                     self.backward.pool(np.ascontiguousarray(back[part].T), own[part], CONTEXT)], 1)
             np.add.at(states, doc[part], pooled)
         total = states @ self.output[:2 * n] + sizes[:, None] * self.output[2 * n]
         # neighbouring bytes say much the same, so evidence grows with the root of the length
@@ -190,12 +95,6 @@ def windows(joined: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return out[0], out[1], doc, own
 
 
-def _new_cell(rng: np.random.Generator, hidden: int) -> Cell:
-    table = rng.normal(0, 0.5, (257, 3 * hidden)).astype(np.float32)
-    table[256] = 0
-    return Cell(table, rng.normal(0, hidden**-0.5, (hidden, 3 * hidden)).astype(np.float32), np.zeros(hidden, np.float32))
-
-
 def fit(texts: list[str], langs: list[str], hidden: int = HIDDEN, steps: int = 160, lanes: int = 192, length: int = 96,
         rate: float = 0.02, seed: int = 7) -> LanguageModel:
     """Train by Adam on random windows; languages are drawn equally often."""
@@ -203,11 +102,10 @@ def fit(texts: list[str], langs: list[str], hidden: int = HIDDEN, steps: int = 1
     rng = np.random.default_rng(seed)
     by_lang = [[t.encode() for t, x in zip(texts, langs) if x == name and t] for name in names]
     usable = [k for k, group in enumerate(by_lang) if group]
-    model = LanguageModel(names, _new_cell(rng, hidden), _new_cell(rng, hidden), np.zeros((2 * hidden + 1, len(names)), np.float32))
+    model = LanguageModel(names, new_cell(rng, 257, hidden), new_cell(rng, 257, hidden), np.zeros((2 * hidden + 1, len(names)), np.float32))
     if len(usable) < 2:
         return model
-    params = [*model.forward.parameters(), *model.backward.parameters(), model.output]
-    first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
+    adam = Adam([*model.forward.parameters(), *model.backward.parameters(), model.output])
     for step in range(1, steps + 1):
         codes, y = np.full((length, lanes), 256, np.int16), rng.choice(usable, lanes)
         for i, k in enumerate(y):
@@ -224,13 +122,7 @@ def fit(texts: list[str], langs: list[str], hidden: int = HIDDEN, steps: int = 1
         d_out = np.concatenate([f.reshape(-1, n).T @ flat, b[::-1].reshape(-1, n).T @ flat, flat.sum(0, keepdims=True)])
         grads = [*model.forward.gradient(codes, tf, d @ model.output[:n].T),
                  *model.backward.gradient(codes[::-1], tb, (d @ model.output[n:2 * n].T)[::-1]), d_out]
-        size = np.sqrt(sum(float((g * g).sum()) for g in grads))
-        pace = rate * min(1.0, 2 * (1 - step / steps) + 0.05)
-        for p, g, m, v in zip(params, grads, first, second):
-            g = g * min(1.0, 1.0 / (size + 1e-9))
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= pace * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        adam.update(grads, rate * min(1.0, 2 * (1 - step / steps) + 0.05))
     return model
 
 
