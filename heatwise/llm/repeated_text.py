@@ -21,6 +21,7 @@ documents share leaves each task once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,10 @@ from heatwise.llm.hashing import PrefixHash, mix
 from heatwise.llm.tables import read_table
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
 BATCH_BYTES = 4_000_000
+#: Bytes of an anchor's hash that travel with its bucket number.
+KEY_BYTES = 5
 ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -146,15 +149,22 @@ def repeats(data: np.ndarray, begin: np.ndarray, size: np.ndarray, anchor: np.nd
     return (np.concatenate(unit), np.concatenate(start)) if unit else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
+def _address(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """An anchor hash's bucket, and a shorter hash that begins with the bucket's number."""
+    bucket = (key >> np.uint64(40)) % np.uint64(buckets)
+    return bucket, bucket << np.uint64(8 * KEY_BYTES) | key & np.uint64((1 << 8 * KEY_BYTES) - 1)
+
+
 def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
-    """One row per bucket with the columns' bytes."""
+    """One row per bucket with the columns' bytes; all but hashes are compressed."""
     order = np.argsort(bucket, kind="stable")
     names, edges = np.unique(bucket[order], return_index=True)
     edges = np.append(edges, len(order))
     out = {"bucket": names}
     for name, values in columns.items():
         values = values[order]
-        out[name] = [values[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        parts = (values[a:b].tobytes() for a, b in zip(edges, edges[1:]))
+        out[name] = list(parts) if name == "key" else [zlib.compress(part, 1) for part in parts]
     return pd.DataFrame(out)
 
 
@@ -168,7 +178,7 @@ def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np
 
 
 def _column(rows: pd.DataFrame, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[name]), kind)
+    return np.frombuffer(b"".join(rows[name] if name == "key" else map(zlib.decompress, rows[name])), kind)
 
 
 def _first_of(keys: tuple[np.ndarray, ...], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,10 +210,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             # an anchor of several documents is answered here; one entry tells the other tasks
             mine = new | several[number] & np.concatenate([[True], doc[1:] != doc[:-1]]) if len(doc) else new
             state = np.where(new, np.where(several[number], 1, 0), 2).astype(np.int8)
-            yield _pack((key[mine] >> np.uint64(32)) % np.uint64(buckets), key=key[mine], doc=doc[mine], state=state[mine])
+            bucket, short = _address(key[mine], buckets)
+            yield _pack(bucket, key=short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES], doc=doc[mine], state=state[mine])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        key, doc, state = _column(rows, "key", np.uint64), _column(rows, "doc", np.int64), _column(rows, "state", np.int8)
+        short, doc, state = _column(rows, "key", np.uint8).reshape(-1, KEY_BYTES), _column(rows, "doc", np.int64), _column(rows, "state", np.int8)
+        key = np.zeros((len(short), 8), np.uint8)
+        key[:, :KEY_BYTES] = short
+        key = key.view("<u8").ravel() | np.uint64(rows["bucket"].iloc[0]) << np.uint64(8 * KEY_BYTES)
         _, number = np.unique(key, return_inverse=True)
         times = np.bincount(number, np.where(state == 0, 1, 2))
         hit = times[number] > 1
@@ -212,8 +226,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def changed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, data, sizes in _batches(batches):
             text, first, last, at, key = units(data, sizes, length, gram)
+            if rows["keys"].isna().all():
+                continue
+            _, key = _address(key, buckets)
             salt = np.arange(len(rows), dtype=np.uint64) * ODD  # a key counts for its own document only
-            wanted = np.concatenate([np.zeros(0, np.uint64), *[np.asarray(k, np.int64).view(np.uint64) + s for k, s in zip(rows["keys"], salt)]])
+            wanted = np.concatenate([np.zeros(0, np.uint64), *[np.asarray(k, np.int64).view(np.uint64) + s for k, s in zip(rows["keys"], salt) if k is not None]])
             hit = np.isin(key + salt[text], wanted)
             text, first, last, at, key = text[hit], first[hit], last[hit], at[hit], key[hit]
             if not len(text):
@@ -232,7 +249,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             inside = span < size[sent][:, None]
             bytes_[:len(sent)][inside] = data[(first[sent][:, None] + span)[inside]]
             state = np.repeat(np.array([0, 1], np.int8), [len(sent), len(repeat)])
-            yield _pack((key[rows_] >> np.uint64(32)) % np.uint64(buckets), key=key[rows_], doc=doc[rows_], begin=begin[rows_].astype(np.int32),
+            yield _pack(key[rows_] >> np.uint64(8 * KEY_BYTES), key=key[rows_], doc=doc[rows_], begin=begin[rows_].astype(np.int32),
                         size=size[rows_].astype(np.int16), anchor=(at - first)[rows_].astype(np.int16), state=state, bytes=bytes_)
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -275,7 +292,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     sent = texts.mapInPandas(anchors, "bucket long, key binary, doc binary, state binary")
     keys = sent.groupBy("bucket").applyInPandas(shared, "doc long, key long").groupBy("doc").agg(F.collect_list("key").alias("keys"))
-    compared = texts.join(keys, "doc").mapInPandas(changed, "bucket long, key binary, doc binary, begin binary, size binary, anchor binary, state binary, bytes binary")
+    # an outer join here and below: both then read the same shuffled texts
+    compared = texts.join(keys, "doc", "left").mapInPandas(changed, "bucket long, key binary, doc binary, begin binary, size binary, anchor binary, state binary, bytes binary")
     ranges = (compared.groupBy("bucket").applyInPandas(settle, "doc long, begin long, end long")
               .groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
     apply = F.pandas_udf(cut, "n_removed long, n_spans long, kept binary")
