@@ -85,7 +85,7 @@ def heat_rides(docs: DataFrame) -> DataFrame:
     r = results(docs)
     rides = r.select(
         *DIV, "heat_id", F.col("r.athleteId").alias("athlete_id"),
-        F.posexplode(F.flatten(F.map_values("r.rides"))).alias("pos", "ride"),
+        F.posexplode(F.flatten(F.filter(F.map_values("r.rides"), lambda rides: rides.isNotNull()))).alias("pos", "ride"),
     )
     return rides.select(
         *DIV, "heat_id", "athlete_id",

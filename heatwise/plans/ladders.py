@@ -10,6 +10,7 @@ from heatwise.operators.rules import apply_corrections, deny
 from heatwise.operators.standings import bracket_layout
 from heatwise.plans.tour import tour_final_ranks
 from heatwise.session import partitioned_write, run_concurrently, scratch_path
+from heatwise.sources.state import publish
 from heatwise.sources import ladders as L
 from heatwise.sources.tables import read_table
 
@@ -175,15 +176,18 @@ def ladder_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     Heat progression, results and scores come from ladder XML and heat sheets; final
     ranks from the saved discipline result pages, with corrections applied and the
-    athlete key rebuilt from the corrected name and sail number.  Partitions are
-    overwritten per event, so a rerun on unchanged input writes identical tables.
+    athlete key rebuilt from the corrected name and sail number.  Each run
+    is a new version of ``out_dir`` and holds nothing of the ones before it.
     """
     out_dir = out_dir or scratch_path(spark, "tour-facts")
     tables = ladder_tables(spark, base_dir)
     rules = read_table(spark, base_dir, "fix_rules")
     ranks = apply_corrections(tour_final_ranks(spark, base_dir), rules)
     ranks = ranks.withColumn("athlete_id", join_key(drop_first_word(F.col("name")), "sail_no"))
-    writes = {name: partitioned_write(df, f"{out_dir}/{name}") for name, df in tables.items()}
-    writes["final_ranks"] = lambda: ranks.write.mode("overwrite").parquet(f"{out_dir}/final_ranks")
-    run_concurrently(writes)
-    return spark.read.parquet(f"{out_dir}/final_ranks")
+
+    def write(folder: str) -> None:
+        writes = {name: partitioned_write(df, f"{folder}/{name}") for name, df in tables.items()}
+        writes["final_ranks"] = lambda: ranks.write.parquet(f"{folder}/final_ranks")
+        run_concurrently(writes)
+
+    return spark.read.parquet(f"{publish(spark, out_dir, write)}/final_ranks")

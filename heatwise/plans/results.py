@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from heatwise.operators import divisions as D
 from heatwise.operators import standings as S
 from heatwise.session import partitioned_write, run_concurrently, scratch_path
+from heatwise.sources.state import publish
 from heatwise.sources.documents import current_division_docs
 from heatwise.sources.tables import read_table
 
@@ -32,8 +33,13 @@ def _scored_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.filter(~F.col("rank_only"))
 
 
-def land_division_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One status row per landed file: current landing, number of landings, validity, name, heats."""
+def land_division_docs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed documents and rejects, and return one status row per landed file.
+
+    A row tells the current landing's time, the number of landings, whether it is valid, and
+    its division name and heats.
+    """
+    write_landed_division_docs(spark, base_dir, out_dir or scratch_path(spark, "division-documents"))
     docs = current_docs(spark, base_dir)
     return docs.select(
         *DIV,
@@ -48,15 +54,17 @@ def land_division_docs(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_landed_division_docs(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write current valid documents as a typed table and invalid current landings as rejects.
 
-    Both writes overwrite their folder, so rerunning after a stop gives the same tables.
+    Both form a new version of ``out_dir``; a stopped run leaves the one before it in place.
     """
     docs = current_docs(spark, base_dir)
-    paths = {"documents": f"{out_dir}/division_documents", "rejects": f"{out_dir}/division_document_rejects"}
-    (docs.filter("valid").select(*DIV, "file_name", "landed_at", "landings", "ed")
-        .write.mode("overwrite").parquet(paths["documents"]))
-    (docs.filter(~F.col("valid")).select(*DIV, "file_name", "landed_at", "body_length")
-        .write.mode("overwrite").parquet(paths["rejects"]))
-    return paths
+
+    def write(folder: str) -> None:
+        docs.filter("valid").select(*DIV, "file_name", "landed_at", "landings", "ed").write.parquet(f"{folder}/division_documents")
+        rejects = docs.filter(~F.col("valid")).select(*DIV, "file_name", "landed_at", "body_length")
+        rejects.write.parquet(f"{folder}/division_document_rejects")
+
+    folder = publish(spark, out_dir, write)
+    return {"documents": f"{folder}/division_documents", "rejects": f"{folder}/division_document_rejects"}
 
 
 def rank_only_divisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,32 +196,37 @@ def fact_tables(docs: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_division_facts(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the four heats-provider fact tables and the rejects, partitioned by event.
+    """Write the four heats-provider fact tables and the rejects as a new version of ``out_dir``.
 
-    All outputs come from the same current documents, parsed once and kept for the
-    five writes.  Partitions are overwritten dynamically per event, so a re-landed
-    division replaces its rows and a rerun on unchanged input writes identical tables.
+    All outputs come from the same current documents, parsed once and kept for the five
+    writes.  A version holds nothing of the ones before it, so rows of a division that was
+    landed again, or whose newest landing is bad, never survive.  The fact tables are
+    partitioned by event.
     """
     docs = current_docs(spark, base_dir).persist()
-    docs.count()
 
-    paths = {name: f"{out_dir}/{name}" for name in FACT_TABLES}
-    paths["rejects"] = f"{out_dir}/division_document_rejects"
-    writes = {name: partitioned_write(df, paths[name]) for name, df in fact_tables(docs).items()}
-    writes["rejects"] = lambda: (docs.filter(~F.col("valid")).select(*DIV, "file_name", "landed_at", "body_length")
-                                 .write.mode("overwrite").parquet(paths["rejects"]))
-    run_concurrently(writes)
-    docs.unpersist()
-    return paths
+    def write(folder: str) -> None:
+        writes = {name: partitioned_write(df, f"{folder}/{name}") for name, df in fact_tables(docs).items()}
+        rejects = docs.filter(~F.col("valid")).select(*DIV, "file_name", "landed_at", "body_length")
+        writes["rejects"] = lambda: rejects.write.parquet(f"{folder}/division_document_rejects")
+        run_concurrently(writes)
+
+    try:
+        docs.count()
+        folder = publish(spark, out_dir, write)
+    finally:
+        docs.unpersist()
+    return {**{name: f"{folder}/{name}" for name in FACT_TABLES}, "rejects": f"{folder}/division_document_rejects"}
 
 
 def division_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact tables (to ``out_dir`` or a new folder below the checkpoint folder) and return standings."""
-    out_dir = out_dir or scratch_path(spark, "division-facts")
-    paths = write_division_facts(spark, base_dir, out_dir)
-    ranks = spark.read.parquet(paths["final_ranks"])
-    return ranks.select(F.col("event_id").cast("string").alias("event_id"), "event_division_id",
-                        "athlete_id", "place", "incomplete")
+    paths = write_division_facts(spark, base_dir, out_dir or scratch_path(spark, "division-facts"))
+    # a declared schema keeps event ids as text, leading zeros included
+    return spark.read.schema(STANDINGS_SCHEMA).parquet(paths["final_ranks"])
+
+
+STANDINGS_SCHEMA = "event_id string, event_division_id string, athlete_id string, place int, incomplete boolean"
 
 
 # Reference SQL (DuckDB) for the jobs above, stated directly from their definitions

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from heatwise.operators import sync as Y
 from heatwise.plans.catalog import LATEST_POLL_ITEMS_SQL
+from heatwise.session import scratch_path
 from heatwise.sources import state as versioned
 from heatwise.sources.catalog import latest_poll_ids, snapshot_events
 from heatwise.sources.tables import read_table
@@ -39,6 +40,9 @@ def _polls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored event table; a missing one counts as empty, any other error is raised."""
+    if not versioned.exists(spark, f"{base_dir}/event_state.parquet"):
+        return spark.createDataFrame([], STATE_SCHEMA)
     return read_table(spark, base_dir, "event_state").select(*[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA])
 
 
@@ -59,9 +63,15 @@ def _ts(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None) -> Colum
     return F.lit(run_ts).cast("timestamp")
 
 
-def sync_events(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The stored event table after applying the latest catalogue snapshot."""
-    return Y.apply_snapshot(stored_events(spark, base_dir), snapshot(spark, base_dir), _ts(spark, base_dir, run_ts))
+def sync_events(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None, state_root: str | None = None) -> DataFrame:
+    """Apply the latest catalogue snapshot to the stored event table and write the result as a new version.
+
+    The version goes to ``state_root`` (or a new folder below the checkpoint folder), never
+    over the table that is read.
+    """
+    state = Y.apply_snapshot(stored_events(spark, base_dir), snapshot(spark, base_dir), _ts(spark, base_dir, run_ts))
+    path = versioned.write_next(state, state_root or scratch_path(spark, "event-state"))
+    return spark.read.schema(state.schema).parquet(path)
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -89,9 +89,7 @@ def partitioned_write(df: DataFrame, path: str, *columns: str) -> Callable[[], N
 
     Rows are rebalanced on the partition columns first, so adaptive execution gathers
     each partition's rows into few files, merges small partitions and splits an
-    oversized one.  Partitions are overwritten dynamically: a rerun replaces exactly
-    the partitions it produces again.
+    oversized one.  ``path`` must be new: nothing is ever overwritten.
     """
     columns = columns or ("event_id",)
-    return lambda: (df.hint("rebalance", *columns).write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+    return lambda: df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path)

@@ -87,7 +87,7 @@ def sheet_items(sheets: DataFrame) -> DataFrame:
     """One row per score item that is a JSON object, numbered per sailor over all score keys."""
     s = sheets.filter("valid").select(
         "heat_id", "category_code", "event_id", F.explode("doc.heat.sailors").alias("s"))
-    entries = F.map_entries(F.col("s.sailor.scores"))
+    entries = F.filter(F.map_entries(F.col("s.sailor.scores")), lambda e: e["value"].isNotNull())
     items = F.flatten(F.transform(entries, lambda e: F.transform(
         e["value"], lambda v: F.struct(e["key"].alias("key"), v.alias("item")))))
     objects = F.filter(items, lambda x: F.ltrim(x["item"]).startswith("{"))

@@ -13,7 +13,7 @@ FIELDS = ["id", "name", "image", "dob", "nationality"]
 
 def parse_rosters(raw: DataFrame) -> DataFrame:
     """Parsed roster files; ``valid`` when the body is a JSON array (``[]`` included)."""
-    is_array = F.ltrim(F.col("body")).startswith("[")
+    is_array = F.col("body").rlike(r"^\s*\[")
     parsed = raw.select("file_name", "landed_at", F.length("body").alias("body_length"),
                         F.when(is_array, F.from_json("body", schemas.ROSTER_DOC)).alias("athletes"))
     return parsed.withColumn("valid", F.col("athletes").isNotNull())

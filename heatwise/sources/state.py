@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,11 @@ def _fs(spark: SparkSession, root: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    path, fs = _fs(spark, location)
+    return fs.exists(path)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:08d}"
 
@@ -62,17 +68,31 @@ def table_location(spark: SparkSession, root: str, version: int, table: str = DE
     return f"{vpath}/{attempt}/{table}"
 
 
-def write_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> str:
-    """Write ``tables`` as ``version`` and commit it; returns the attempt folder."""
+def commit_version(spark: SparkSession, root: str, version: int, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a fresh attempt folder of ``version``, then commit it; returns the folder."""
     vpath = version_path(root, version)
     attempt = f"attempt-{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{vpath}/{attempt}/{name}")
+    write(f"{vpath}/{attempt}")
     marker, fs = _fs(spark, f"{vpath}/{_MARKER}{attempt}")
     fs.create(marker, False).close()
     return f"{vpath}/{attempt}"
 
 
+def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Commit what ``write`` puts into a new folder as the next version of ``root``."""
+    done = versions(spark, root)
+    return commit_version(spark, root, (done[-1] + 1) if done else 1, write)
+
+
+def write_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` as ``version`` and commit it; returns the attempt folder."""
+    def write(folder: str) -> None:
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    return commit_version(spark, root, version, write)
+
+
 def read_current(spark: SparkSession, root: str, empty: DataFrame, table: str = DEFAULT_TABLE) -> DataFrame:
     """``table`` of the newest committed version, or ``empty`` when there is none yet.
 
@@ -86,7 +106,5 @@ def read_current(spark: SparkSession, root: str, empty: DataFrame, table: str =
 
 def write_next(df: DataFrame, root: str, table: str = DEFAULT_TABLE) -> str:
     """Write ``df`` as the next version and return the folder of its table."""
-    spark = df.sparkSession
-    done = versions(spark, root)
-    attempt = write_version(spark, root, (done[-1] + 1) if done else 1, {table: df})
-    return f"{attempt}/{table}"
+    folder = publish(df.sparkSession, root, lambda path: df.write.mode("errorifexists").parquet(f"{path}/{table}"))
+    return f"{folder}/{table}"
