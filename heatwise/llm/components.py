@@ -11,15 +11,18 @@ from heatwise.session import cut_lineage
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for ``edges(a, b)``; a component is named after its smallest node.
 
-    Each round points every node to its smallest neighbour and replaces both ends of each
-    edge by what they point to, so the graph shrinks until no edge is left.  Minima are
+    Each round ranks nodes by a new hash, points every node to its first neighbour if that
+    comes before it, and replaces both ends of each edge by what they point to.  The
+    graph shrinks by about half each time, long chains included.  Minima are
     combined before they are shuffled, so a node with very many edges does no harm.
     """
     edges = cut_lineage(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    labels = None
+    labels, turn = None, 0
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        target = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("to")))
+        target = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("rank"), "b")).alias("near"))
+                             .select("node", F.when(F.col("near.rank") < F.xxhash64("node", F.lit(turn)), F.col("near.b")).otherwise(F.col("node")).alias("to")))
+        turn += 1
         if labels is None:
             labels = target.select("node", F.col("to").alias("component"))
         else:
@@ -28,4 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
         left, right = target.select(F.col("node").alias("a"), F.col("to").alias("x")), target.select(F.col("node").alias("b"), F.col("to").alias("y"))
         moved = edges.join(left, "a").join(right, "b").where(F.col("x") != F.col("y"))
         edges = cut_lineage(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    return labels if labels is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    if labels is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    names = labels.groupBy("component").agg(F.min("node").alias("name"))
+    return labels.join(names, "component").select("node", F.col("name").alias("component"))
