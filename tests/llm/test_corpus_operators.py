@@ -136,7 +136,7 @@ def test_language_of_held_out_texts(spark):
     alphabets = {"xx": "abcde", "yy": "aßdöe"}
     def sample(n):
         return [(prose(rng, 40, letters), name) for name, letters in alphabets.items() for _ in range(n)]
-    model = language_id.fit(*zip(*sample(60)), steps=60)
+    model = language_id.fit(*zip(*sample(60)))
     test = [*sample(15), (None, "und"), ("", "und"), ("12 !", "und")]
     found = spark.createDataFrame(test, "text string, lang string").select("lang", language_id.language(F.col("text"), model).alias("f")).collect()
     assert np.mean([r.lang == r.f.lang for r in found]) > 0.95
