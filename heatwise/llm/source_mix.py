@@ -43,6 +43,15 @@ def word_count(text: Column) -> Column:
     return words.cast("long")
 
 
+def stable_sum(value: Column) -> Column:
+    """Sum of fractions that comes out the same in whatever order Spark adds them.
+
+    Each is rounded to six decimals and added as a whole number of millionths.  Without
+    this, two runs may round a tie between two thresholds differently.
+    """
+    return F.sum(value.cast("decimal(38,6)"))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                    max_copies: int = MAX_COPIES) -> DataFrame:
     """Target words per source from ``(source, size, n)``: ``source, source_size, target``.
@@ -89,8 +98,8 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES,
     for step in range(steps):
         size, tilt = F.col("size"), F.col("tilt")
         rate = _rate(tilt, size, max_copies)
-        words = F.sum(rate * size * F.col("n"))
-        slope = F.sum(rate * (1 - rate / max_copies) * F.pow(size, 1.5) * F.col("n"))
+        words = stable_sum(rate * size * F.col("n")).cast("double")
+        slope = stable_sum(rate * (1 - rate / max_copies) * F.pow(size, 1.5) * F.col("n")).cast("double")
         low = F.when(F.col("gap") < 0, tilt).otherwise(F.col("low"))
         high = F.when(F.col("gap") < 0, F.col("high")).otherwise(tilt)
         newton = tilt - F.col("gap") / F.col("slope")
@@ -152,8 +161,8 @@ def _thresholds(rated: DataFrame, solved: DataFrame) -> DataFrame:
     """
     words = F.sum(F.col("base") * F.col("size"))
     buckets = cut_lineage(rated.where("size > 0").groupBy("source", "tier", "bucket")
-                          .agg(F.sum("size").alias("words"), F.sum(F.col("chance") * F.col("size")).alias("expected"), words.alias("sure")))
-    sure = buckets.groupBy("source").agg(F.sum("sure").alias("sure"), F.sum("expected").alias("expected"))
+                          .agg(F.sum("size").alias("words"), stable_sum(F.col("chance") * F.col("size")).alias("expected"), words.alias("sure")))
+    sure = buckets.groupBy("source").agg(F.sum("sure").alias("sure"), stable_sum(F.col("expected")).cast("double").alias("expected"))
     # what rounding must make up for at the start: the solver's own small error
     state = _with_source(sure, solved.select("source", "target")).select(
         "source", (F.col("target") - F.col("sure") - F.col("expected")).alias("carry"), F.array().cast("array<int>").alias("limits"))
@@ -161,7 +170,7 @@ def _thresholds(rated: DataFrame, solved: DataFrame) -> DataFrame:
         tier = buckets.where((F.col("tier") == k) & F.col("bucket").isNotNull())
         upto = Window.partitionBy("source").orderBy("bucket")
         all_of_it = Window.partitionBy("source")
-        edges = tier.select("source", "bucket", F.sum("words").over(upto).alias("cum"), F.sum("expected").over(all_of_it).alias("due"), "words")
+        edges = tier.select("source", "bucket", F.sum("words").over(upto).alias("cum"), stable_sum(F.col("expected")).over(all_of_it).cast("double").alias("due"), "words")
         # the edge after each bucket, and the one before the first
         edges = edges.select("source", "due", F.explode(F.array(
             F.struct(F.col("bucket"), F.col("cum").cast("double").alias("cum")),
