@@ -106,6 +106,12 @@ def digits_to_int(c: Column | str) -> Column:
     return F.when(digits != "", digits).try_cast("int")
 
 
+def day_first_date(c: Column | str) -> Column:
+    """Date of ``d/m/yyyy`` text, the day first; null for other text and impossible dates."""
+    text = F.regexp_extract(_col(c), r"^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\s*$", 1)
+    return F.try_to_date(F.when(text != "", text), "d/M/yyyy")
+
+
 def int_text(c: Column | str) -> Column:
     """Integer value of text such as ``"3"`` or ``" 3 "``; null when the text is not an integer."""
     return _col(c).try_cast("int")

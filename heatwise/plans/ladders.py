@@ -171,6 +171,12 @@ def ladder_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def corrected_final_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tour final ranks with corrections applied and the athlete key rebuilt from the corrected values."""
+    ranks = apply_corrections(tour_final_ranks(spark, base_dir), read_table(spark, base_dir, "fix_rules"))
+    return ranks.withColumn("athlete_id", join_key(drop_first_word(F.col("name")), "sail_no"))
+
+
 def ladder_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the tour provider's fact tables, partitioned by event, and return final ranks.
 
@@ -181,9 +187,7 @@ def ladder_fact_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or scratch_path(spark, "tour-facts")
     tables = ladder_tables(spark, base_dir)
-    rules = read_table(spark, base_dir, "fix_rules")
-    ranks = apply_corrections(tour_final_ranks(spark, base_dir), rules)
-    ranks = ranks.withColumn("athlete_id", join_key(drop_first_word(F.col("name")), "sail_no"))
+    ranks = corrected_final_ranks(spark, base_dir)
 
     def write(folder: str) -> None:
         writes = {name: partitioned_write(df, f"{folder}/{name}") for name, df in tables.items()}

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatwise.operators import sync as Y
-from heatwise.plans.catalog import LATEST_POLL_ITEMS_SQL
+from heatwise.functions.text import day_first_date
+from heatwise.plans import results
+from heatwise.plans.catalog import LATEST_POLL_ITEMS_SQL, event_division_list
 from heatwise.session import scratch_path
 from heatwise.sources import state as versioned
 from heatwise.sources.catalog import latest_poll_ids, snapshot_events
@@ -92,6 +94,34 @@ def sync_summary(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None
     return Y.sync_summary(new_state, Y.diff_snapshot(state, snap))
 
 
+#: Events that may still change from day to day.
+RUNNING = ("Live", "On Hold")
+
+
+def due_divisions(events: DataFrame, divisions: DataFrame, landed: DataFrame) -> DataFrame:
+    """Divisions of running or changed ``events``: ``replace`` where ``landed`` has them, else ``add``."""
+    due = events.filter(F.col("status").isin(*RUNNING) | (F.col("updates") != "")).withColumn("event", F.col("id").cast("string"))
+    listed = divisions.select(F.col("event_id").alias("event"), "event_division_id", F.lit(True).alias("listed")).distinct()
+    known = landed.select(F.col("event_id").alias("event"), "event_division_id", F.lit("replace").alias("known")).distinct()
+    rows = due.join(listed, "event", "left").join(known, ["event", "event_division_id"], "left")
+    return rows.select(
+        F.col("id").alias("event_id"), "status", "updates", day_first_date("start_date").alias("start_date"),
+        day_first_date("finish_date").alias("finish_date"), "event_division_id",
+        F.when(F.col("listed"), F.coalesce("known", F.lit("add"))).alias("action"))
+
+
+def divisions_to_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event divisions whose results must be fetched, again or for the first time, after a sync.
+
+    An event is due while it runs or when this sync changed it.  A due event without listed
+    divisions keeps one row, so that its division list can be fetched.
+    """
+    changes = snapshot_diff(spark, base_dir).select("id", "updates")
+    events = sync_events(spark, base_dir).drop("updates").join(changes, "id", "left").fillna("", ["updates"])
+    landed = results.current_docs(spark, base_dir).filter("valid")
+    return due_divisions(events, event_division_list(spark, base_dir), landed)
+
+
 def run_sync(spark: SparkSession, base_dir: str, state_root: str, run_ts: dt.datetime) -> dict[str, DataFrame | str]:
     """One sync run against a versioned state table at ``state_root``.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from heatwise.functions.text import after_last, digits_to_int, url_param
 from heatwise.operators.standings import flag_incomplete
+from heatwise.session import scratch_path
 from heatwise.sources import pages as P
+from heatwise.sources import state as versioned
 from heatwise.sources.tables import read_table
 
 DEFAULT_SITE = "https://tour.example.org"
@@ -118,6 +120,42 @@ def tour_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles(spark, base_dir)
 
 
+def tour_calendar(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_SITE, out_dir: str | None = None) -> DataFrame:
+    """The tour's calendar: each completed event with its discipline codes and its ladders.
+
+    An event card leads to the event's result page, which names the disciplines, and to its
+    ladder page.  Events without a discipline are left out; events without ladders stay.
+    The calendar is written as a new version of ``out_dir`` (or a new folder below the
+    checkpoint folder) and returned as written.
+    """
+    pages = latest(spark, base_dir)
+
+    def event_pages(kind: str) -> DataFrame:
+        return pages.filter(F.col("url").startswith(f"{base_url}/events/") & F.col("url").endswith(f"/{kind}"))
+
+    links = P.extract(event_pages("ladders"), P.ladder_links, "url string, pos int, code string, label string")
+    links = links.filter(F.col("code").isNotNull()).groupBy(F.col("url").alias("ladder_url")).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "code", "label"))).alias("links"))
+    ranks = P.extract(event_pages("results"), P.discipline_links, "url string, label string, code string", keyword="wave")
+    ranks = ranks.groupBy(F.col("url").alias("results_url")).agg(F.array_sort(F.collect_list(F.struct("label", "code"))).alias("final_rank"))
+
+    event_id = F.substring_index(F.substring_index("href", "?", 1), "/", -1)
+    cards = tour_event_cards(spark, base_dir).select(
+        F.regexp_extract("url", "season-([0-9]+)", 1).try_cast("int").alias("year"), event_id.alias("event_id"),
+        F.col("title").alias("event_name"), F.col("href").alias("event_href"), F.col("date_text").alias("event_date")).distinct()
+    event_url = F.concat(F.lit(f"{base_url}/events/"), "event_id")
+    rows = (cards.withColumn("ladder_url", F.concat(event_url, F.lit("/ladders"))).withColumn("results_url", F.concat(event_url, F.lit("/results")))
+            .join(ranks, "results_url").join(links, "ladder_url", "left"))
+
+    def listed(field: str):
+        return F.coalesce(F.transform("links", lambda x: x[field]), F.array().cast("array<string>"))
+
+    rows = rows.select("year", "event_id", "event_name", "event_href", "event_date", "ladder_url", "final_rank",
+                       listed("code").alias("category_codes"), listed("label").alias("elimination_names"))
+    path = versioned.write_next(rows, out_dir or scratch_path(spark, "tour-calendar"))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Reference SQL (DuckDB) for url_params over the landed ``site_pages`` table.
 URL_PARAMS_SQL = r"""
 WITH urls AS (SELECT DISTINCT url, replace(url, '&amp;', '&') AS u FROM site_pages)

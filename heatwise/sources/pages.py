@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatwise.sources.documents import with_row_identity
+
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -33,10 +35,11 @@ class Node:
 
     def iter(self) -> Iterator[Node]:
         """This element and every element below it, in document order."""
-        yield self
-        for c in self.children:
-            if isinstance(c, Node):
-                yield from c.iter()
+        waiting = [self]  # no recursion: broken pages nest thousands of elements
+        while waiting:
+            node = waiting.pop()
+            yield node
+            waiting.extend(c for c in reversed(node.children) if isinstance(c, Node))
 
     def find_all(self, tag: str | None = None, cls: str | None = None) -> list[Node]:
         return [n for n in self.iter() if n is not self and (tag is None or n.tag == tag)
@@ -47,7 +50,14 @@ class Node:
         return found[0] if found else None
 
     def raw_text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.raw_text() for c in self.children)
+        parts, waiting = [], [self]
+        while waiting:
+            item = waiting.pop()
+            if isinstance(item, str):
+                parts.append(item)
+            else:
+                waiting.extend(reversed(item.children))
+        return "".join(parts)
 
     def text(self) -> str:
         """Text content with whitespace runs (no-break spaces included) squashed and trimmed."""
@@ -88,9 +98,15 @@ def parse_html(html: str | None) -> Node:
 
 
 def latest_pages(raw: DataFrame) -> DataFrame:
-    """The latest fetch of each URL (fetches of one URL at the same time are copies)."""
-    latest = raw.groupBy("url").agg(F.max_by(F.struct("fetched_at", "html"), "fetched_at").alias("p"))
-    return latest.select("url", F.col("p.fetched_at").alias("fetched_at"), F.col("p.html").alias("html"))
+    """The latest fetch of each URL (fetches of one URL at the same time are copies).
+
+    ``raw`` must come straight from a file scan.  The pick is made on URLs, times and row
+    positions; joining it back needs no shuffle of pages while that table is small.
+    """
+    pages = with_row_identity(raw.select("url", "fetched_at", "html"))
+    pick = F.max(F.struct("fetched_at", "row_file", "row_index")).alias("pick")
+    latest = pages.groupBy("url").agg(pick).select("pick.row_file", "pick.row_index")
+    return pages.join(latest, ["row_file", "row_index"], "left_semi").select("url", "fetched_at", "html")
 
 
 def _none_if_nan(v: str | None) -> str | None:
