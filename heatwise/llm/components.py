@@ -11,17 +11,19 @@ from heatwise.session import cut_lineage
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for ``edges(a, b)``; a component is named after its smallest node.
 
-    Each round ranks nodes by a new hash, points every node to its first neighbour if that
-    comes before it, and replaces both ends of each edge by what they point to.  The
-    graph shrinks by about half each time, long chains included.  Minima are
-    combined before they are shuffled, so a node with very many edges does no harm.
+    Each round ranks the nodes, points every node to its first neighbour if that comes before
+    it, and replaces both ends of each edge by what they point to.  Ranks are the nodes
+    themselves, which settles stars around a smallest node at once, and in every second
+    round a new hash, which halves long chains.  Minima are combined before they are
+    shuffled, so a node with very many edges does no harm.
     """
     edges = cut_lineage(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     labels, turn = None, 0
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        target = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("rank"), "b")).alias("near"))
-                             .select("node", F.when(F.col("near.rank") < F.xxhash64("node", F.lit(turn)), F.col("near.b")).otherwise(F.col("node")).alias("to")))
+        rank = {c: F.xxhash64(c, F.lit(turn)) if turn % 2 else F.col(c) for c in ("b", "node")}
+        target = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(rank["b"].alias("rank"), "b")).alias("near"))
+                             .select("node", F.when(F.col("near.rank") < rank["node"], F.col("near.b")).otherwise(F.col("node")).alias("to")))
         turn += 1
         if labels is None:
             labels = target.select("node", F.col("to").alias("component"))
