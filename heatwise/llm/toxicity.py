@@ -171,10 +171,11 @@ def mark_words(vocabulary: list[str], ids: np.ndarray, doc: np.ndarray, toxic: n
 
 def fit(texts: list[str], toxic: np.ndarray, steps: int = 35, penalty: float = 1e-6) -> ToxicityModel:
     """Train the field on whole labelled documents by full-batch gradient ascent."""
-    words = [[w.lower() for w in TOKEN.findall(t or "")] for t in texts]
     toxic = np.asarray(toxic, bool)
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
-    ids = np.fromiter((vocabulary[w] for ws in words for w in ws), np.int64)
+    vocabulary: dict[str, int] = {}
+    # one text at a time: only word numbers stay, not the words of all texts
+    words = [np.fromiter((vocabulary.setdefault(m[0].lower(), len(vocabulary)) for m in TOKEN.finditer(t or "")), np.int32) for t in texts]
+    ids = np.concatenate([np.zeros(0, np.int32), *words])
     sizes = np.array([len(ws) for ws in words], dtype=np.int64)
     doc = np.repeat(np.arange(len(words)), sizes)
     start = np.zeros(len(ids), bool)
