@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatwise.llm.tables import by_key
 from heatwise.session import cut_lineage
 
 
@@ -15,7 +16,8 @@ def components(edges: DataFrame) -> DataFrame:
     it, and replaces both ends of each edge by what they point to.  Ranks are the nodes
     themselves, which settles stars around a smallest node at once, and in every second
     round a new hash, which halves long chains.  Minima are combined before they are
-    shuffled, so a node with very many edges does no harm.
+    shuffled, so a node with very many edges does no harm.  Joins shuffle both sides: nothing
+    about single nodes passes through the driver.
     """
     edges = cut_lineage(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     labels, turn = None, 0
@@ -29,11 +31,11 @@ def components(edges: DataFrame) -> DataFrame:
             labels = target.select("node", F.col("to").alias("component"))
         else:
             step = target.select(F.col("node").alias("component"), "to")
-            labels = cut_lineage(labels.join(step, "component", "left").select("node", F.coalesce("to", "component").alias("component")))
+            labels = cut_lineage(labels.join(by_key(step), "component", "left").select("node", F.coalesce("to", "component").alias("component")))
         left, right = target.select(F.col("node").alias("a"), F.col("to").alias("x")), target.select(F.col("node").alias("b"), F.col("to").alias("y"))
-        moved = edges.join(left, "a").join(right, "b").where(F.col("x") != F.col("y"))
+        moved = edges.join(by_key(left), "a").join(by_key(right), "b").where(F.col("x") != F.col("y"))
         edges = cut_lineage(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     if labels is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    names = labels.groupBy("component").agg(F.min("node").alias("name"))
-    return labels.join(names, "component").select("node", F.col("name").alias("component"))
+    names = cut_lineage(labels.groupBy("component").agg(F.min("node").alias("name")))
+    return labels.join(by_key(names), "component").select("node", F.col("name").alias("component"))

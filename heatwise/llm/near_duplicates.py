@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from heatwise.llm.components import components
 from heatwise.llm.hashing import PrefixHash, mix
-from heatwise.llm.tables import read_table
+from heatwise.llm.tables import by_key, read_table
 from heatwise.session import cut_lineage
 
 WORDS = 5
@@ -152,16 +152,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = cut_lineage(texts.mapInPandas(sign, "id long, p long, q long, bands array<long>"))
     # equal n-gram sets: one representative, the smallest id
     classes = cut_lineage(signed.groupBy("p", "q").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    reps = signed.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
+    reps = signed.join(by_key(classes.select(F.col("rep").alias("id"))), "id", "left_semi")
     banded = reps.select(F.col("id").alias("a"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    clusters = components(banded.join(shared, "band").select("a", "b"))
+    shared = cut_lineage(banded.groupBy("band").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n"))
+    clusters = cut_lineage(components(banded.join(by_key(shared), "band").select("a", "b")))
 
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").join(classes.select(F.col("rep").alias("node"), "copies"), "node")
+    sizes = cut_lineage(clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))
+    members = clusters.join(by_key(sizes), "component").join(by_key(classes.select(F.col("rep").alias("node"), "copies")), "node")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (texts.join(members.withColumnRenamed("node", "id"), "id").withColumn("other", other)
+    cells = (texts.join(by_key(members.withColumnRenamed("node", "id")), "id").withColumn("other", other)
              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block", "copies", "text"))
 
     def verify(cell: pd.DataFrame) -> pd.DataFrame:
@@ -175,10 +175,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = cut_lineage(cells.groupBy("component", "i", "j").applyInPandas(verify, "id long, links long, to long"))
     groups = components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
     links = found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links"))
-    result = (classes.join(links, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    result = (classes.join(by_key(links), "rep", "left").join(by_key(groups.withColumnRenamed("node", "rep")), "rep", "left")
               .select("p", "q", F.coalesce("component", "rep").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    known = signed.select("id", "p", "q").join(result, ["p", "q"]).select("id", "class_id", "n_links")
-    return (texts.select("id").join(known, "id", "left")
+    known = signed.select("id", "p", "q").join(by_key(cut_lineage(result)), ["p", "q"]).select("id", "class_id", "n_links")
+    return (texts.select("id").join(by_key(known), "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 

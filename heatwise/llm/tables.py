@@ -12,6 +12,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return table.select(*columns) if columns else table
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """One side of a join that must be shuffled, never gathered in the driver for a broadcast.
+
+    When ``df`` comes straight from :func:`heatwise.session.cut_lineage`, adaptive execution can also split
+    partitions in which one key of the other side is very common.
+    """
+    return df.hint("merge")
+
+
 def id_remainder(id_col: Column, modulus: int) -> Column:
     """crc32 of the id's text, modulo ``modulus``: a split of rows that never changes."""
     return F.crc32(id_col.cast("string").cast("binary")) % modulus
