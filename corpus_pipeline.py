@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.llm import byte_bpe, exact_dedup, near_duplicates, source_mix, toxicity
-from heatwise.llm.tables import read_table
+from heatwise.llm.tables import by_key, read_table
 from heatwise.session import scratch_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
     classes = near_duplicates.near_duplicates(docs)
     keep = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(keep, "doc_id", "left_semi").select(*COLUMNS)
+    return docs.join(by_key(keep), "doc_id", "left_semi").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     A document taken twice gives two rows with the same id.
     """
     copies = source_mix.mix(docs).where(F.col("copies") > 0).select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    taken = docs.join(by_key(copies), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select(*COLUMNS)
 
 
