@@ -81,8 +81,20 @@ def test_blocks_of_one_cluster_are_compared_once(docs, monkeypatch):
 
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
-    found = dict(components.components(edges).collect())
-    assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
+    expected = {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
+    assert dict(components.components(edges).collect()) == expected
+    assert dict(components.components(edges, edges_per_task=4).collect()) == expected
+    assert components.components(edges.where("a = b")).count() == 0
+
+
+def test_components_over_many_tasks_equal_those_of_one(spark):
+    rng = random.Random(8)
+    # trees of random shape and a hub with many leaves
+    pairs = [(k, rng.randrange(k // 50 * 50, k)) for k in range(1000) if k % 50] + [(5000, k) for k in range(5001, 5200)]
+    rng.shuffle(pairs)
+    edges = spark.createDataFrame(pairs, "a long, b long").repartition(6)
+    expected = {**{k: k // 50 * 50 for k in range(1000)}, **dict.fromkeys(range(5000, 5200), 5000)}
+    assert dict(components.components(edges, edges_per_task=100).collect()) == expected
 
 
 def test_repeated_passages_equal_brute_force(spark, none):
