@@ -102,7 +102,7 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES,
         slope = stable_sum(rate * (1 - rate / max_copies) * F.pow(size, 1.5) * F.col("n")).cast("double")
         low = F.when(F.col("gap") < 0, tilt).otherwise(F.col("low"))
         high = F.when(F.col("gap") < 0, F.col("high")).otherwise(tilt)
-        newton = tilt - F.col("gap") / F.col("slope")
+        newton = tilt - F.try_divide("gap", "slope")  # a source without words has no slope
         inside = (F.col("slope") > 0) & (newton > F.col("low")) & (newton < F.col("high"))
         sums = (_with_source(sizes, state)
                 .groupBy("source", "source_size", "target", "tilt", "low", "high")
@@ -129,8 +129,19 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     sizes = cut_lineage(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
     solved = balance(sizes, source_targets(sizes, weights, total_share, max_copies), max_copies)
 
+    limits = _thresholds(_rated(_with_source(rows, solved), max_copies), solved)
+    # all that is known of a source in one table: the documents are joined once, and a common source's can be split
+    known = cut_lineage(_with_source(solved, limits, "left").select(*solved.columns, "limits"))
+    extra = F.coalesce(F.col("bucket") <= F.element_at("limits", F.col("tier") + 1), F.lit(False)).cast("long")
+    copies = F.when(F.col("size") > 0, F.col("base") + extra).otherwise(0).cast("long")
+    return (_rated(_with_source(rows, known), max_copies).withColumn("copies", copies)
+            .select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def _rated(rows: DataFrame, max_copies: int) -> DataFrame:
+    """Add each document's sure copies (``base``), its chance of one more, and its size tier and bucket in the draw."""
     rate = F.when(F.col("tilt").isNull(), F.lit(float(max_copies))).otherwise(_rate(F.col("tilt"), F.col("size"), max_copies))
-    rated = _with_source(rows, solved).withColumn("rate", rate).withColumn("base", F.least(F.floor("rate"), F.lit(max_copies)))
+    rated = rows.withColumn("rate", rate).withColumn("base", F.least(F.floor("rate"), F.lit(max_copies)))
     chance = F.col("rate") - F.col("base")
     draw = (F.pmod(F.xxhash64(F.col("id"), F.lit("mix")), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     # below 1/2 when the draw is under the document's chance; a source's threshold ends near that
@@ -138,13 +149,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     tier = F.lit(len(SIZE_TIERS) - 1)
     for k in reversed(range(len(SIZE_TIERS) - 1)):
         tier = F.when(F.col("size") >= SIZE_TIERS[k], k).otherwise(tier)
-    rated = (rated.withColumn("chance", chance).withColumn("tier", tier)
-             .withColumn("bucket", F.when(F.col("chance") > 0, F.floor(key * BUCKETS).cast("int"))))
-    limits = _thresholds(rated, solved)
-    extra = F.coalesce(F.col("bucket") <= F.element_at("limits", F.col("tier") + 1), F.lit(False)).cast("long")
-    copies = F.when(F.col("size") > 0, F.col("base") + extra).otherwise(0).cast("long")
-    return (_with_source(rated, limits).withColumn("copies", copies)
-            .select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+    return (rated.withColumn("chance", chance).withColumn("tier", tier)
+            .withColumn("bucket", F.when(F.col("chance") > 0, F.floor(key * BUCKETS).cast("int"))))
 
 
 def _with_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
