@@ -67,6 +67,16 @@ def units(data: np.ndarray, sizes: np.ndarray, length: int, gram: int) -> tuple[
     return text[first], first, last, at, hashes[at]
 
 
+def same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the ranges of ``size`` bytes (8 at least) from ``a`` and from ``b`` are equal."""
+    word = np.ndarray(max(0, len(data) - 7), "<u8", np.ascontiguousarray(data), strides=(1,))
+    same = np.ones(len(a), bool)
+    for k in range(0, int(size.max(initial=0)), 8):
+        at = np.minimum(k, size - 8)
+        same &= word[a + at] == word[b + at]
+    return same
+
+
 def suffix_order(data: np.ndarray, begin: np.ndarray, size: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order suffixes ``data[begin:begin+size]`` within their groups; also each one's extension in common with the one before.
 
@@ -238,16 +248,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             whole = PrefixHash(data).ranges(first, last + length)
             doc = rows["doc"].to_numpy(np.int64)[text]
             order, new = _first_of((whole, key), doc)
-            smallest = doc[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
-            begin = first - (np.cumsum(sizes) - sizes)[text]
-            repeat = order[doc[order] > smallest]
-            sent = order[doc[order] == smallest]
-            n, size = len(sent) + len(repeat), (last - first + length)
+            head = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+            begin, size = first - (np.cumsum(sizes) - sizes)[text], last - first + length
+            # a unit whose hash alone equals that of an earlier document's is sent like any other
+            known = doc[order] > doc[head]
+            known[known] = same_bytes(data, first[order[known]], first[head[known]], size[order[known]])
+            repeat, sent = order[known], order[~known]
+            n = len(sent) + len(repeat)
             rows_ = np.concatenate([sent, repeat])
             bytes_ = np.zeros((n, 2 * length), np.uint8)
-            span = np.arange(2 * length)
-            inside = span < size[sent][:, None]
-            bytes_[:len(sent)][inside] = data[(first[sent][:, None] + span)[inside]]
+            ahead = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(2 * length, np.uint8)), 2 * length)
+            np.multiply(ahead[first[sent]], np.arange(2 * length) < size[sent][:, None], out=bytes_[:len(sent)])
             state = np.repeat(np.array([0, 1], np.int8), [len(sent), len(repeat)])
             yield _pack(key[rows_] >> np.uint64(8 * KEY_BYTES), key=key[rows_], doc=doc[rows_], begin=begin[rows_].astype(np.int32),
                         size=size[rows_].astype(np.int16), anchor=(at - first)[rows_].astype(np.int16), state=state, bytes=bytes_)

@@ -118,6 +118,13 @@ def test_repeated_passages_equal_brute_force(spark, none):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
+def test_ranges_are_compared_by_their_bytes():
+    data = np.frombuffer(b"abcdefghijk-abcdefghijk-abcdefghijX-", np.uint8)
+    a, b = np.array([0, 0, 0]), np.array([12, 24, 24])
+    assert repeated_text.same_bytes(data, a, b, np.array([12, 11, 10])).tolist() == [True, False, True]
+    assert len(repeated_text.same_bytes(data[:0], a[:0], a[:0], a[:0])) == 0
+
+
 def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, rows):
     tiktoken = pytest.importorskip("tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,6 +148,8 @@ def test_mix_meets_targets(docs, none):
     assert (abs(by_source.taken - by_source.target) <= 40).all()
     assert source_mix.mix(docs.repartition(2)).toPandas().set_index("doc_id").taken.to_dict() == mixed.set_index("doc_id").taken.to_dict()
     assert source_mix.mix(none).count() == 0
+    silent = docs.withColumn("text", F.when(F.col("source").isNotNull(), F.col("text")))  # a source without any words
+    assert source_mix.mix(silent).count() == docs.count()
 
 
 def test_language_of_held_out_texts(spark):
