@@ -7,7 +7,7 @@ overlap by a few bytes so that every labelled byte has context on both sides, an
 windows of many documents run side by side as rows of one matrix.
 
 The network is trained in numpy by backpropagation through time on
-a bounded sample of labelled documents.
+a bounded sample of labelled documents that holds every language.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatwise.llm.recurrent import Adam, Cell, new_cell
@@ -25,9 +25,11 @@ from heatwise.llm.tables import hash_order, id_remainder, read_table
 HIDDEN = 8
 WINDOW = 192
 CONTEXT = 12
-#: Labelled documents the network is fitted on, at most, and languages it can learn.
+#: Labelled documents the network is fitted on, and how many a language gets even if there are very many.
 SAMPLE_DOCUMENTS = 3000
-MAX_LANGUAGES = 64
+LEAST_DOCUMENTS = 20
+#: Training windows of each language, at least.
+LEAST_WINDOWS = 480
 LANES = 1024
 BATCH_BYTES = 4_000_000
 UNKNOWN = "und"
@@ -97,14 +99,15 @@ def windows(joined: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def fit(texts: list[str], langs: list[str], hidden: int = HIDDEN, steps: int = 160, lanes: int = 192, length: int = 96,
         rate: float = 0.02, seed: int = 7) -> LanguageModel:
-    """Train by Adam on random windows; languages are drawn equally often."""
-    names = sorted(set(langs))[:MAX_LANGUAGES]
+    """Train by Adam on random windows; languages are drawn equally often, and many of them take more steps."""
+    names = sorted(set(langs))
     rng = np.random.default_rng(seed)
     by_lang = [[t.encode() for t, x in zip(texts, langs) if x == name and t] for name in names]
     usable = [k for k, group in enumerate(by_lang) if group]
     model = LanguageModel(names, new_cell(rng, 257, hidden), new_cell(rng, 257, hidden), np.zeros((2 * hidden + 1, len(names)), np.float32))
     if len(usable) < 2:
         return model
+    steps = max(steps, -(-len(usable) * LEAST_WINDOWS // lanes))
     adam = Adam([*model.forward.parameters(), *model.backward.parameters(), model.output])
     for step in range(1, steps + 1):
         codes, y = np.full((length, lanes), 256, np.int16), rng.choice(usable, lanes)
@@ -127,20 +130,22 @@ def fit(texts: list[str], langs: list[str], hidden: int = HIDDEN, steps: int = 1
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit on at most ``sample`` documents (``id, text, lang``), shared evenly among languages.
+    """Fit on about ``sample`` documents (``id, text, lang``), the same number of each language.
 
-    Rows without text or language are passed over; held-out rows must be removed before.
+    A language with fewer documents gives all it has.  Rows without text or language are
+    passed over; held-out rows must be removed before.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return fit([], [])
-    each = sample / len(counts)
+    each = max(LEAST_DOCUMENTS, sample // len(counts))
+    # the draw leaves some more than that of each language, so that ranking them moves few rows
+    enough = each + 6 * each**0.5 + 12
+    shares = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, enough / row["count"]))])
     place = F.pmod(hash_order(F.col(id_col), "language"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.lit(None).cast("double")
-    for row in counts:
-        share = F.when(F.col("lang") == row["lang"], min(1.0, 1.2 * each / row["count"])).otherwise(share)
-    drawn = (known.where(place < share).orderBy(place, id_col).limit(sample)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, id_col))
+    drawn = (known.where(place < F.element_at(shares, F.col("lang"))).withColumn("_rank", rank).where(F.col("_rank") <= each)
              .select(F.col(id_col).alias("id"), "text", "lang").toPandas().sort_values("id"))
     return fit(drawn["text"].tolist(), drawn["lang"].tolist())
 

@@ -164,6 +164,18 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.f.score <= 1 for r in found)
 
 
+def test_every_language_is_learned_from_its_share(spark, monkeypatch):
+    common = [(f"l{i % 9}", i) for i in range(18_000)]
+    rare = [("rare", i) for i in range(18_000, 18_200)] + [(f"m{i}", 19_000 + i) for i in range(70)]
+    table = spark.createDataFrame([(i, "made up", lang) for lang, i in common + rare], "doc_id long, text string, lang string")
+    with monkeypatch.context() as patch:
+        patch.setattr(language_id, "fit", lambda texts, langs: collections.Counter(langs))
+        drawn = language_id.train(table, sample=4000)
+    assert drawn == {**{f"l{i}": 50 for i in range(9)}, "rare": 50, **{f"m{i}": 1 for i in range(70)}}
+    names = sorted(drawn)
+    assert language_id.fit(["ab"] * len(names), names, length=2).languages == names
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark):
     rng = random.Random(3)
     def sample(n):
