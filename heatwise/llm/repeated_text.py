@@ -37,9 +37,30 @@ GRAM = 16
 BATCH_BYTES = 4_000_000
 #: Bytes of an anchor's hash that travel with its bucket number.
 KEY_BYTES = 5
+#: Bits of a hash that give way to its place while anchors are searched.
+PLACE_BITS = 24
 ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
+def smallest_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest hash stands in each run of ``width`` neighbours; the first of equal ones.
+
+    A place shares 64 bits with its hash, so long arrays are read in overlapping portions.
+    """
+    mask = np.uint64((1 << PLACE_BITS) - 1)
+    out = np.empty(max(0, len(hashes) - width + 1), np.int64)
+    step = (1 << PLACE_BITS) - width + 1
+    for at in range(0, len(out), step):
+        part = hashes[at:at + step + width - 1]
+        value, span = (part & ~mask) | np.arange(len(part), dtype=np.uint64), 1
+        while span * 2 <= width:
+            value, span = np.minimum(value[:-span], value[span:]), span * 2
+        if span < width:
+            value = np.minimum(value[:len(value) - (width - span)], value[width - span:])
+        out[at:at + step] = (value & mask).astype(np.int64) + at
+    return out
+
+
 def units(data: np.ndarray, sizes: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with one anchor: text number, first start, last start, anchor position, anchor hash.
 
@@ -49,13 +70,7 @@ def units(data: np.ndarray, sizes: np.ndarray, length: int, gram: int) -> tuple[
     if len(data) < length:
         return empty, empty, empty, empty, np.zeros(0, np.uint64)
     hashes = mix(PrefixHash(data).windows(gram))
-    value = (hashes & ~np.uint64(0xFFFFFF)) | np.arange(len(hashes), dtype=np.uint64)
-    width, span = length - gram + 1, 1
-    while span * 2 <= width:
-        value, span = np.minimum(value[:-span], value[span:]), span * 2
-    if span < width:
-        value = np.minimum(value[:len(value) - (width - span)], value[width - span:])
-    anchor = (value & np.uint64(0xFFFFFF)).astype(np.int64)
+    anchor = smallest_places(hashes, length - gram + 1)
     text = np.repeat(np.arange(len(sizes)), sizes)
     start = np.flatnonzero(text[:len(anchor)] == text[length - 1:length - 1 + len(anchor)])
     if not len(start):

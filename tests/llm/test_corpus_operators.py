@@ -118,6 +118,20 @@ def test_repeated_passages_equal_brute_force(spark, none):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
+def test_passage_far_into_a_long_text_has_the_units_it_has_alone():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 256, 400, np.uint8)
+    begin = (1 << 24) + 1000
+    text = np.concatenate([rng.integers(0, 256, begin, np.uint8), passage])
+    _, first, last, at, key = repeated_text.units(text, np.array([len(text)]), 50, 16)
+    _, *alone = repeated_text.units(passage, np.array([len(passage)]), 50, 16)
+    inside = first > begin + 50
+    rest = alone[0] > 50
+    assert rest.sum() > 5 and ((at >= first) & (at < last + 50)).all()
+    for found, expected in zip((first - begin, last - begin, at - begin, key), alone):
+        assert (found[inside] == expected[rest]).all()
+
+
 def test_ranges_are_compared_by_their_bytes():
     data = np.frombuffer(b"abcdefghijk-abcdefghijk-abcdefghijX-", np.uint8)
     a, b = np.array([0, 0, 0]), np.array([12, 24, 24])
