@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by an adaptive scan over vector dimensions.
 
 Vectors are grouped into lists around centroids, and a query is compared only with the
-lists nearest to it.  Inside a list the scan is adaptive: all vectors are turned by one
+lists nearest to it: a number that suits most queries, and more where these lists are too
+small to hold enough neighbours.  Inside a list the scan is adaptive: all vectors are turned by one
 random rotation, after which any leading block of columns estimates the whole distance.
 The scan adds one block of columns at a time and after each tests whether a candidate can
 still be among the nearest; most are abandoned after a fraction of the dimensions.
@@ -61,6 +62,16 @@ class Index:
         near = np.argpartition(distance, count - 1, axis=1)[:, :count]
         return np.take_along_axis(near, np.take_along_axis(distance, near, 1).argsort(1, kind="stable"), 1)
 
+    def visits(self, points: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """Lists each point visits, nearest first: ``probes``, and more until they hold ``least`` vectors."""
+        near = self.nearest_lists(points, self.probes)
+        out = list(near)
+        short = np.flatnonzero(sizes[near].sum(1) < least)
+        every = self.nearest_lists(points[short], len(sizes))
+        for i, lists, before in zip(short, every, (np.cumsum(sizes[every], 1) < least).sum(1)):
+            out[i] = lists[:before + 1]
+        return out
+
 
 def usable(vector: Column) -> Column:
     """Vectors that take part: not null or zero, and every component a finite number."""
@@ -106,15 +117,22 @@ def _probes_for(index: Index, points: np.ndarray, count: int, recall: float) ->
 
 
 def scan(index: Index, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nearest ``count`` vectors of one list part for each query: query number, id, inner product."""
+    """Nearest ``count`` vectors of one list part for each query: query number, id, inner product.
+
+    Every query gets that many if the part has them.
+    """
     points, targets = index.place(vectors) @ index.rotation, index.place(queries * (index.length / np.linalg.norm(queries, axis=1))[:, None]) @ index.rotation
     width = points.shape[1]
     # a first handful, measured in full, gives each query its limit
     first = min(len(points), 4 * count)
     limit = np.full(len(queries), np.inf)
+    sure = np.zeros((len(queries), len(points)), bool)  # those that set the limit are never abandoned
     if first >= count:
-        head = 2 - 2 * targets @ points[:first].T
-        limit = np.partition(np.maximum(head, 0), count - 1, axis=1)[:, count - 1]
+        head = np.maximum(2 - 2 * targets @ points[:first].T, 0)
+        best = np.argpartition(head, count - 1, axis=1)[:, :count]
+        limit = np.take_along_axis(head, best, 1).max(1)
+        np.put_along_axis(sure, best, True, 1)
+    sure = sure.ravel()
     row, column = np.divmod(np.arange(len(queries) * len(points)), len(points))
     partial = np.zeros(len(row))
     for begin in range(0, width, BLOCK):
@@ -126,8 +144,8 @@ def scan(index: Index, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray
             partial = partial + ((a[row] - b[column])**2).sum(1)
         share = end / width
         band = 1.0 if end == width else (1 + CONFIDENCE / math.sqrt(end))**2 * share
-        near = partial <= limit[row] * band + 1e-9
-        row, column, partial = row[near], column[near], partial[near]
+        near = sure | (partial <= limit[row] * band + 1e-9)
+        row, column, partial, sure = row[near], column[near], partial[near], sure[near]
     product = np.einsum("ij,ij->i", queries[row], vectors[column])
     order = np.lexsort((ids[column], -product, row))
     row, column, product = row[order], column[order], product[order]
@@ -150,11 +168,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
 
     spark = vectors.sparkSession
     table, asked = prepare(vectors), prepare(queries)
-    sizes = table.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
+    common = table.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
     empty = spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    if sizes is None:
+    if common is None:
         return empty
-    table, asked = table.where(F.size("vector") == sizes["d"]), asked.where(F.size("vector") == sizes["d"])
+    table, asked = table.where(F.size("vector") == common["d"]), asked.where(F.size("vector") == common["d"])
     # one id more than asked for, as a query may meet itself
     keep = count + 1
     copies = Window.partitionBy("vector").orderBy("id")
@@ -166,17 +184,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     if index is None:
         return empty
 
-    def lists(number: int):
-        @F.pandas_udf("array<int>")
-        def near(values: pd.Series) -> pd.Series:
-            if not len(values):
-                return pd.Series([], dtype=object)
-            return pd.Series(list(index.nearest_lists(index.place(np.stack(values)), number).astype(np.int32)))
-        return near
+    @F.pandas_udf("int")
+    def home(values: pd.Series) -> pd.Series:
+        return pd.Series(index.nearest_lists(index.place(np.stack(values)), 1)[:, 0] if len(values) else [], dtype="int32")
 
     unit = index.length / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    listed = cut_lineage(table.select("id", "vector", lists(1)("vector")[0].alias("list")))
-    probing = cut_lineage(distinct.select("query", "vector", F.explode(lists(index.probes)(F.transform("vector", lambda x: x * unit))).alias("list")))
+    listed = cut_lineage(table.select("id", "vector", home("vector").alias("list")))
+    sizes = np.zeros(len(index.centroids), np.int64)
+    for row in listed.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+
+    @F.pandas_udf("array<int>")
+    def visited(values: pd.Series) -> pd.Series:
+        lists = index.visits(index.place(np.stack(values)), sizes, keep) if len(values) else []
+        return pd.Series([x.astype(np.int32) for x in lists], dtype=object)
+
+    probing = cut_lineage(distinct.select("query", "vector", F.explode(visited(F.transform("vector", lambda x: x * unit))).alias("list")))
     # both sides of a long list are cut into parts that meet pairwise
     parts = (listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
              .join(probing.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("query_parts")), "list"))

@@ -249,6 +249,17 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert vector_search.nearest(df.where("vec_id >= 1000"), df).count() == 0
 
 
+def test_vector_search_widens_where_lists_are_small(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    centres = np.repeat(rng.normal(size=(60, 40)), 10, axis=0)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(centres + 0.05 * rng.normal(size=centres.shape))], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_search, "_probes_for", lambda *_: 1)
+    found = vector_search.nearest(df, df.where("vec_id % 4 = 0")).groupBy("query_id").count().collect()
+    assert len(found) == 150 and {r["count"] for r in found} == {20}
+    few = vector_search.nearest(df.where("vec_id < 15"), df.where("vec_id < 15")).groupBy("query_id").count().collect()
+    assert len(few) == 15 and {r["count"] for r in few} == {14}
+
+
 def test_page_text_by_host_votes(spark):
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use</div><div class="post post-12">
         <h2>Head &amp; more</h2><p>One <b>two</b><br>three</p><script>x</script><ul><li>a<li>b</ul><section id=comments><p>me</p></section></div>
