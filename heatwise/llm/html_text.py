@@ -4,7 +4,8 @@ A page alone may mislead: a short article next to a long list of teasers looks l
 lesser part.  Pages of one host share templates, though.  So every page scores its
 containers and votes for the best one, named by its path of tags and classes with digits
 left out.  Spark adds up the votes per host, and each page is then read again through the
-paths that won on its host.  A page that has none of them falls back on its own choice.
+paths that won on its host.  A vote goes to the whole article around the best container, as
+headline, lead and body often have containers of their own.  A page that has none of them falls back on its own choice.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary searc
 BOILERPLATE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disclaimer disqus footer login menu modal nav navbar navigation newsletter notice pager pagination popup promo related
     replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words in classes and ids of containers that hold an article where no tag says so.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 HEADINGS = frozenset(("header", "masthead"))
 NEVER_BOILERPLATE = frozenset("html body main article".split())
 
@@ -102,6 +105,8 @@ def _enter(tag: str, attrs: str, stack: list[tuple[str, str, bool]]) -> tuple[st
     names = {a.lower(): x or y or z for a, x, y, z in NAMES.findall(attrs)} if attrs else {}
     classes = re.sub(r"\d+", "", names.get("class", "")).split()
     path = f"{path}>{'.'.join([tag, *sorted(classes)])}"
+    if not ARTICLE_WORDS.isdisjoint(w.lower() for w in WORD.findall(names.get("id", ""))):
+        path += "#" + re.sub(r"[\d\s>]+", "", names["id"])
     if tag not in NEVER_BOILERPLATE:
         words = {w.lower() for w in WORD.findall(f"{names.get('class', '')} {names.get('id', '')}")}
         hidden = tag in BOILERPLATE_TAGS or names.get("role", "").lower() in BOILERPLATE_ROLES or not words.isdisjoint(BOILERPLATE_WORDS)
@@ -111,14 +116,27 @@ def _enter(tag: str, attrs: str, stack: list[tuple[str, str, bool]]) -> tuple[st
 
 
 def best_container(found: list[tuple[str, str]]) -> str | None:
-    """The path with the most text; a container also gets half of what its children hold."""
+    """The article around the path with the most text; a container also gets half of what its children hold."""
     scores: Counter[str] = Counter()
     for path, text in found:
         scores[path] += len(text)
         parent = path.rpartition(">")[0]
         if parent:
             scores[parent] += len(text) / 2
-    return min(scores, key=lambda p: (-scores[p], p)) if scores else None
+    return whole_article(min(scores, key=lambda p: (-scores[p], p))) if scores else None
+
+
+def whole_article(path: str) -> str:
+    """The outermost ``article`` on a path, else ``main``, else a container named like one, else the path itself."""
+    steps = path.split(">")
+    tags = [re.split("[.#]", step, maxsplit=1)[0] for step in steps]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return ">".join(steps[:tags.index(tag) + 1])
+    for k, step in enumerate(steps):
+        if tags[k] not in ("html", "body") and not ARTICLE_WORDS.isdisjoint(w.lower() for w in WORD.findall(step)):
+            return ">".join(steps[:k + 1])
+    return path
 
 
 def main_text(page: str, paths: list[str]) -> str:

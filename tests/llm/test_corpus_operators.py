@@ -270,3 +270,11 @@ def test_page_text_by_host_votes(spark):
     assert found[0] == "Head & more\n\nOne two three\n\na\n\nb"
     assert found[8] == "Head & more\n\nI two three\n\na\n\nb"
     assert (found[9], found[10], found[11]) == ("", "deep", "")
+
+
+@pytest.mark.parametrize("outer", ["article", "main", 'div class="post-7"', 'div id="content"'])
+def test_page_text_keeps_headline_and_lead_beside_the_body(spark, outer):
+    page = f"""<body><div class="top">Site</div><{outer}><div class="title"><h1>Head</h1></div><div class="lead"><p>Lead</p></div>
+        <div class="text"><p>{'word ' * 300}</p></div><div class="share">Share</div></{outer.split()[0]}><div class="more"><p>Other</p></div></body>"""
+    table = spark.createDataFrame([(i, "https://h.example/a", page) for i in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in html_text.extract(table).collect()} == {"Head\n\nLead\n\n" + ("word " * 300).strip()}
