@@ -7,13 +7,15 @@ belongs to one class of rare words, inside which probabilities follow the corpus
 with one added, so every text gets a finite score.
 
 Counts come from the whole training corpus and are combined by Spark; they never pass
-through the driver as a whole.  The network itself is trained in numpy on a bounded sample
-by truncated backpropagation.  Scoring runs many documents side by side in windows and
+through the driver as a whole.  The network is trained in numpy by truncated backpropagation:
+first on a small sample, which gives all tasks the same start, then on every text.  In each
+round the tasks train on a part of their texts, and the weights they reach are averaged.  Scoring runs many documents side by side in windows and
 carries each document's state from one window to the next.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,9 +32,12 @@ from heatwise.session import cut_lineage
 HIDDEN = 16
 CLASSES = 32
 CLASS_WORDS = 32
-#: Documents the network is fitted on, at most, and words whose counts travel with the model.
+#: Documents that give the network its start, at most, and words whose counts travel with the model.
 SAMPLE_DOCUMENTS = 1500
 KNOWN_WORDS = 100_000
+#: Rounds that the texts are dealt to, and groups in which the tasks' weights are added up before the driver sees them.
+ROUNDS = 2
+WEIGHT_GROUPS = 64
 WINDOW = 64
 COUNTER_WORDS = 200_000
 BATCH_BYTES = 16_000_000
@@ -82,6 +87,14 @@ class WordModel:
     def index(self) -> dict[bytes, int]:
         return {w: i for i, w in enumerate(self.known)}
 
+    def parameters(self) -> list[np.ndarray]:
+        return [*self.cell.parameters(), self.class_out, self.word_out]
+
+    def symbols(self, texts: list[str | None], index: dict[bytes, int]) -> list[np.ndarray]:
+        """Each text's symbols with the end token; ``index`` is that of :meth:`index`."""
+        found = (np.array([index.get(w, self.vocabulary) for w in [*words(t), END]], np.int64) for t in texts)
+        return [np.where(at < self.vocabulary, at + 1, 0) for at in found]
+
     def token_log_p(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log-probability of each next symbol given the state before it."""
         n = states.shape[1]
@@ -137,31 +150,91 @@ def fit(texts: list[str | None], known: list[bytes], counts: np.ndarray, tokens:
     by_class = frequency.reshape(CLASSES, CLASS_WORDS)
     model.word_out[1:, hidden] = np.log(by_class / by_class.sum(1, keepdims=True))
     model.class_out[hidden] = np.log(np.maximum(np.append(tokens - counts[:size].sum(), by_class.sum(1)), 0.5) / (tokens + 1))
-    index = {w: i + 1 for i, w in enumerate(known[:size])}
-    documents = [np.array([index.get(w, 0) for w in [*words(t), END]], np.int64) for t in texts]
+    index = model.index()
+    documents = model.symbols(texts, index)
     if not documents:
         return model
-    end = index.get(END, 0)
+    end = _end_symbol(model, index)
     stream = np.concatenate([documents[i] for i in rng.permutation(len(documents))])
     per_lane = max(2, len(stream) // lanes)
     stream = np.resize(stream, (lanes, per_lane)).T  # each lane reads its own stretch
-    params = [*model.cell.parameters(), model.class_out, model.word_out]
-    adam, h, at = Adam(params), np.zeros((lanes, hidden), np.float32), 0
+    adam, h, at = Adam(model.parameters()), np.zeros((lanes, hidden), np.float32), 0
     for update in range(updates):
         if at + 2 > per_lane:
             h, at = np.zeros_like(h), 0
         x = stream[at:at + length + 1]
         at += length
-        codes, targets = x[:-1], x[1:]
-        # a document's first word is predicted from an empty state, not from the end before it
-        begins = codes == end
-        fresh = np.concatenate([np.zeros((1, lanes), bool), begins[:-1]])
-        states, trace = model.cell.run(codes, h, fresh=fresh, keep=True)
-        used = np.where(begins[:, :, None], 0, states).astype(np.float32)
-        h = used[-1]
-        d_states, d_class, d_word = _output_gradient(model, used.reshape(-1, hidden), targets.reshape(-1))
-        d_states = np.where(begins[:, :, None], 0, d_states.reshape(used.shape)).astype(np.float32)
-        adam.update([*model.cell.gradient(codes, trace, d_states, fresh), d_class, d_word], rate * min(1.0, 2 * (1 - update / updates) + 0.05))
+        h = _update(model, adam, x, h, end, rate * min(1.0, 2 * (1 - update / updates) + 0.05))
+    return model
+
+
+def _end_symbol(model: WordModel, index: dict[bytes, int]) -> int:
+    at = index.get(END, model.vocabulary)
+    return at + 1 if at < model.vocabulary else 0
+
+
+def _update(model: WordModel, adam: Adam, x: np.ndarray, h: np.ndarray, end: int, rate: float) -> np.ndarray:
+    """One step on symbols (T + 1, lanes), each predicted from those before it; returns the last states."""
+    codes, targets = x[:-1], x[1:]
+    # a document's first word is predicted from an empty state, not from the end before it
+    begins = codes == end
+    fresh = np.concatenate([np.zeros((1, x.shape[1]), bool), begins[:-1]])
+    states, trace = model.cell.run(codes, h, fresh=fresh, keep=True)
+    used = np.where(begins[:, :, None], 0, states).astype(np.float32)
+    d_states, d_class, d_word = _output_gradient(model, used.reshape(-1, used.shape[2]), targets.reshape(-1))
+    d_states = np.where(begins[:, :, None], 0, d_states.reshape(used.shape)).astype(np.float32)
+    adam.update([*model.cell.gradient(codes, trace, d_states, fresh), d_class, d_word], rate)
+    return used[-1]
+
+
+def learn(model: WordModel, adam: Adam, texts: list[str | None], index: dict[bytes, int], lanes: int = 512, length: int = 32, rate: float = 0.002) -> int:
+    """Train on every word of ``texts`` once; returns their number."""
+    stream = np.concatenate(model.symbols(texts, index))
+    end = _end_symbol(model, index)
+    # few words are read in fewer lanes, so that they still make a hundred steps or so
+    lanes = max(1, min(lanes, max(16, len(stream) // (100 * length)), len(stream) // 2))
+    per_lane = -(-len(stream) // lanes)
+    # each lane starts at the word before its own stretch; the first one at the last text's end
+    at = np.arange(per_lane + 1)[:, None] + np.arange(lanes) * per_lane - 1
+    stream, h = stream[at % len(stream)], np.zeros((lanes, len(model.cell.inner)), np.float32)
+    for k in range(0, per_lane, length):
+        h = _update(model, adam, stream[k:k + length + 1], h, end, rate)
+    return per_lane * lanes
+
+
+def refine(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> WordModel:
+    """Train ``model`` on all ``docs``, each text in one of the rounds.
+
+    Tasks count by their words in the average.  The weights depend a little on how the rows
+    are spread over tasks.
+    """
+    schema = "part int, tokens long, weights binary"
+
+    def train_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, index, tokens, part = copy.deepcopy(model), model.index(), 0, 0
+        adam = Adam(own.parameters())
+        for parts, texts in _regroup(batches):
+            tokens, part = tokens + learn(own, adam, texts, index), parts[0]
+        if tokens:
+            weights = np.concatenate([p.ravel() for p in own.parameters()]).astype(float) * tokens
+            yield pd.DataFrame({"part": [part], "tokens": [tokens], "weights": [weights.tobytes()]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("part")  # the same sum in whatever order they arrive
+        total = sum(np.frombuffer(w) for w in rows["weights"])
+        return pd.DataFrame({"part": [rows["part"].iloc[0]], "tokens": [rows["tokens"].sum()], "weights": [total.tobytes()]})
+
+    for k in range(rounds):
+        mine = docs.where(F.pmod(hash_order(F.col(id_col), "rounds"), F.lit(rounds)) == k)
+        trained = mine.select(F.spark_partition_id().alias("id"), F.col(text_col).alias("text")).mapInPandas(train_part, schema)
+        sums = trained.groupBy(F.col("part") % WEIGHT_GROUPS).applyInPandas(add, schema).toPandas()
+        if not len(sums):
+            continue
+        sums, at = add(sums), 0
+        mean = np.frombuffer(sums["weights"].iloc[0]) / sums["tokens"].iloc[0]
+        for p in model.parameters():
+            p[...] = mean[at:at + p.size].reshape(p.shape)
+            at += p.size
     return model
 
 
@@ -187,13 +260,14 @@ def _output_gradient(model: WordModel, states: np.ndarray, symbols: np.ndarray)
 
 def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE_DOCUMENTS,
           known_words: int = KNOWN_WORDS) -> WordModel:
-    """Fit on at most ``sample`` documents; ``counts`` covers all of them (see :func:`count_tokens`)."""
+    """Fit on all documents after a start on at most ``sample``; ``counts`` covers all too (see :func:`count_tokens`)."""
     totals = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
     drawn = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .orderBy(hash_order(F.col("id"), "language model"), "id").limit(sample).toPandas())
     known = [bytes(w) for w in top["word"]]
-    return fit(drawn["text"].tolist(), known, top["n"].to_numpy(np.int64), int(totals[0] or 0), int(totals[1]))
+    start = fit(drawn["text"].tolist(), known, top["n"].to_numpy(np.int64), int(totals[0] or 0), int(totals[1]))
+    return refine(docs, start, id_col, text_col)
 
 
 def score(docs: DataFrame, model: WordModel, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

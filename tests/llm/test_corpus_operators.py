@@ -229,6 +229,14 @@ def test_language_model_base_score_and_order(docs, rows):
         assert found[i].score < 0
 
 
+def test_language_model_learns_word_order_beyond_its_first_sample(spark):
+    table = spark.createDataFrame([(i, "one two three four " * 200) for i in range(400)], "doc_id long, text string").repartition(3)
+    model = language_model.train(table, counts := language_model.count_tokens(table), sample=0)
+    asked = spark.createDataFrame([(0, "one two three four " * 5), (1, "four three two one " * 5)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score(asked, model, counts).collect()}
+    assert score[0] > score[1] + 2
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 12))
