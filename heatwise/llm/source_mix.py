@@ -2,9 +2,10 @@
 
 Every source gets a target number of words.  Each document then gets a *rate*, the
 expected number of copies, between 0 and ``max_copies``.  Among all rates that meet the
-targets, the ones closest to taking every document once (least relative entropy) have
-the form ``rate = max_copies * sigmoid(a + tilt * sqrt(size))``: an exponential tilt
-with one unknown per source.  The unknowns solve a convex dual problem, found by Newton
+targets, the ones closest to taking every document once have the form
+``rate = max_copies * sigmoid(a + tilt * sqrt(size))``: an exponential tilt with one unknown
+per source.  Closeness is relative entropy in which a document weighs as much as the root of
+its size; without these weights the tilt would grow with the size itself.  The unknowns solve a convex dual problem, found by Newton
 iterations whose gradient and curvature are distributed sums over the corpus.
 
 Rates become whole copies in a repeatable way.  Documents are ranked by a hash that
