@@ -147,16 +147,16 @@ def repair(conversations: DataFrame, id_col: str = "conv_id", turn_col: str = "t
     ending = F.right(F.rtrim(text, F.lit(WHITE_SPACE)), F.lit(1))
     initial = F.left(role, F.lit(1))
     before = F.lag(initial).over(in_order)
-    judged = rows.select(
-        "id", "turn", "role", "text",
-        F.when(ending == "", "blank").when(F.row_number().over(copies) > 1, "duplicate").when(~ending.isin(*".!?"), "truncated").alias("fault"),
+    judged = rows.withColumn("copy", F.row_number().over(copies)).select(
+        "id", "turn", "role", "text", "copy",
+        F.when(ending == "", "blank").when(F.col("copy") > 1, "duplicate").when(~ending.isin(*".!?"), "truncated").alias("fault"),
         (before.isNotNull() & ~F.concat(before, initial).isin("su", "ua", "au")).alias("illegal"),
         (turn.isNotNull() & ~turn.eqNullSafe(F.lag(turn).over(in_order))).alias("new_turn"))
     whole = judged.groupBy("id").agg(
         F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_if("new_turn"), F.lit(0)).cast("long").alias("gaps"),
         *[F.count_if(F.col("fault") == name).alias(name) for name in ("blank", "duplicate", "truncated")],
         F.count_if("illegal").alias("illegal"),
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text", "fault"))).alias("rows"))
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text", "copy", "fault"))).alias("rows"))
     repaired = whole.withColumn("repair", _repairs(F.array_join(F.transform("rows", _letter), "")))
     return repaired.select(F.col("id").alias(id_col), "gaps", "blank", "duplicate", "truncated", "illegal", "repair.cost", "repair.audit",
                            F.transform("repair.written", _written).alias("turns"))

@@ -60,6 +60,7 @@ def test_repaired_turns(spark):
         (3, 1, None, None),
         (4, 1, "robot", "Beep!"), (4, 2, "assistant", "Done. \n"),
         (5, 1, "user", "One?"), (5, 2, "user", "Two?"),
+        (6, 1, "user", "cut"), (6, 1, "user", "cut"), (6, 2, "assistant", "Yes."),
     ]
     docs = spark.createDataFrame([(*r, 7, "x", "y") for r in rows], SCHEMA).repartition(4)
     found = {r.conv_id: tuple(r)[1:8] + ([tuple(t) for t in r.turns],) for r in conversation_repair.repair(docs).collect()}
@@ -69,6 +70,7 @@ def test_repaired_turns(spark):
         3: (0, 1, 0, 0, 0, 3, "D", []),
         4: (0, 0, 0, 0, 1, 2, "RK", [("user", "Beep!"), ("assistant", "Done. \n")]),
         5: (0, 0, 0, 0, 1, 2, "KR", [("user", "One?"), ("assistant", "Two?")]),
+        6: (0, 0, 1, 1, 1, 4, "KDK", [("user", "cut"), ("assistant", "Yes.")]),
     }
 
 
