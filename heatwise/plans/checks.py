@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwise.functions.text import after_last
+from heatwise.functions.text import after_last, standard_event_name
+from heatwise.operators.intervals import overlapping
+from heatwise.operators.linkage import similar_pairs, with_name_forms
 from heatwise.plans import athletes, calendar, catalog, ladders, results, tour
 
 
@@ -75,3 +77,43 @@ def orphan_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = _unlisted({"final_ranks": ranks}, "discipline", wave.select(F.col("code").alias("division_id")))
     return heats.withColumn("source", F.lit("heats")).unionByName(sheets.unionByName(ranks).withColumn("source", F.lit("tour"))).select(
         "source", "fact_table", "event_id", "division_id", "fact_rows")
+
+
+EVENT_NAME_SCORE = 80
+
+
+def matching_events(events: DataFrame, tour_events: DataFrame) -> DataFrame:
+    """Tour events held on the days of an event under a similar name: ``org, event_id, tour_event_id, score``.
+
+    Both sides have ``standard_name``, ``start_date`` and ``finish_date``.  The distinct names
+    are compared first, a short list however many years they return in; the events then meet on
+    the name and the dates together.
+    """
+    def names(df: DataFrame) -> DataFrame:
+        return with_name_forms(df.select(F.col("standard_name").alias("name")).distinct()).filter(F.col("norm") != "")
+
+    left, right = names(events), names(tour_events)
+    similar = similar_pairs(left.withColumn("id", F.col("name")), right.withColumn("profile_url", F.col("name")), EVENT_NAME_SCORE)
+    similar = similar.select(F.col("id").alias("standard_name"), F.col("profile_url").alias("tour_name"), "score")
+    wanted = events.join(similar, "standard_name").select("org", "event_id", "tour_name", "score", "start_date", "finish_date")
+    offered = tour_events.select(F.col("standard_name").alias("tour_name"), "tour_event_id", F.col("start_date").alias("tour_start"),
+                                 F.col("finish_date").alias("tour_finish"))
+    pairs = overlapping(wanted, offered, ("start_date", "finish_date"), ("tour_start", "tour_finish"), ["tour_name"])
+    return pairs.groupBy("org", "event_id", "tour_event_id").agg(F.max("score").cast("int").alias("score"))
+
+
+def heat_structure_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published events without real heats, each with the tour events that may supply them.
+
+    An event without a candidate keeps one row.
+    """
+    sailed = results.division_heat_results(spark, base_dir).select("event_id").distinct()
+    published = catalog.published_events(spark, base_dir).withColumnRenamed("id", "event_id").join(sailed, "event_id", "left_anti")
+    attributes = catalog.catalog_event_attributes(spark, base_dir).withColumnRenamed("id", "event_id")
+    events = published.join(attributes, ["org", "event_id"]).withColumn("standard_name", standard_event_name("name", "stars"))
+    cal = calendar.calendar(spark, base_dir).select("id", F.col("event_id").alias("tour_event_id"))
+    tour_events = (cal.join(calendar.calendar_date_ranges(spark, base_dir), "id").join(calendar.calendar_lookup(spark, base_dir), "id")
+                   .withColumn("standard_name", standard_event_name("event_name", "stars")))
+    found = matching_events(events, tour_events)
+    return events.select("org", "event_id", "name").join(found, ["org", "event_id"], "left").select(
+        "org", "event_id", "name", "tour_event_id", "score")
