@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from heatwise.functions.text import event_stars, sex_from_division, standard_event_name, status_label
 from heatwise.operators.rules import deny
+from heatwise.session import scratch_path
 from heatwise.sources import catalog as C
+from heatwise.sources import state as versioned
 from heatwise.sources.tables import read_table
 
 DEFAULT_EVENT_BASE_URL = "https://heats.example.org/events/"
@@ -80,8 +82,8 @@ def events_with_divisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.join(divisions, "event_id", "left").select("org", "event_id", "name", "event_division_id", "division_name")
 
 
-def catalog_clean_events(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_EVENT_BASE_URL) -> DataFrame:
-    """Heats-provider ``event_divisions`` rows.
+def event_divisions(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_EVENT_BASE_URL) -> DataFrame:
+    """Heats-provider ``event_divisions`` rows (not written).
 
     Latest catalogue events (one per id over all organisations: the item of the latest
     poll, then the last position) joined to their division lists, with deny rules on
@@ -118,6 +120,16 @@ def catalog_clean_events(spark: SparkSession, base_dir: str, base_url: str = DEF
     )
 
 
+def catalog_clean_events(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_EVENT_BASE_URL, out_dir: str | None = None) -> DataFrame:
+    """Write the heats provider's :func:`event_divisions` and return them as written.
+
+    They become a new version of ``out_dir`` (or of a new folder below the checkpoint folder).
+    """
+    rows = event_divisions(spark, base_dir, base_url)
+    path = versioned.write_next(rows, out_dir or scratch_path(spark, "event-divisions"), "event_divisions")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Reference SQL (DuckDB) for the jobs above, stated directly from their definitions
 # over the landed tables; the tests compare each job with it.
 

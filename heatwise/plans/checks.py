@@ -66,7 +66,7 @@ def _unlisted(facts: dict[str, DataFrame], division: str, listed: DataFrame) ->
 def orphan_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heats, results, scores and ranks of divisions that no event table lists, with their number of rows."""
     heats = _unlisted(results.fact_tables(results.current_docs(spark, base_dir)), "event_division_id",
-                      catalog.catalog_clean_events(spark, base_dir).select("event_id", "division_id"))
+                      catalog.event_divisions(spark, base_dir).select("event_id", "division_id"))
     wave = calendar.calendar_wave_divisions(spark, base_dir).join(calendar.calendar(spark, base_dir).select("id", "event_id"), "id")
     sheets = _unlisted({
         "heat_progression": ladders.ladder_heat_progression(spark, base_dir),

@@ -17,7 +17,7 @@ from heatwise.operators import sync as Y
 from heatwise.functions.text import day_first_date
 from heatwise.plans import results
 from heatwise.plans.catalog import LATEST_POLL_ITEMS_SQL, event_division_list
-from heatwise.session import scratch_path
+from heatwise.session import run_concurrently, scratch_path
 from heatwise.sources import state as versioned
 from heatwise.sources.catalog import latest_poll_ids, snapshot_events
 from heatwise.sources.tables import read_table
@@ -65,15 +65,30 @@ def _ts(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None) -> Colum
     return F.lit(run_ts).cast("timestamp")
 
 
+def _write_sync(state: DataFrame, snap: DataFrame, run_ts: Column, root: str) -> dict[str, DataFrame]:
+    """Write a run's ``state``, the ``missing`` events and the ``summary`` as one new version of ``root``."""
+    spark = state.sparkSession
+    snap = snap.persist()
+    try:
+        new_state = Y.apply_snapshot(state, snap, run_ts)
+        tables = {versioned.DEFAULT_TABLE: new_state, "missing": Y.missing_from_snapshot(state, snap),
+                  "summary": Y.sync_summary(new_state, Y.diff_snapshot(state, snap))}
+        folder = versioned.publish(spark, root, lambda path: run_concurrently(
+            {name: (lambda df=df, name=name: df.write.parquet(f"{path}/{name}")) for name, df in tables.items()}))
+    finally:
+        snap.unpersist()
+    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
+
+
 def sync_events(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None, state_root: str | None = None) -> DataFrame:
     """Apply the latest catalogue snapshot to the stored event table and write the result as a new version.
 
     The version goes to ``state_root`` (or a new folder below the checkpoint folder), never
-    over the table that is read.
+    over the table that is read.  Beside the new table, which is returned, it holds the stored
+    events that the snapshot lacks (``missing``) and the run's counts (``summary``).
     """
-    state = Y.apply_snapshot(stored_events(spark, base_dir), snapshot(spark, base_dir), _ts(spark, base_dir, run_ts))
-    path = versioned.write_next(state, state_root or scratch_path(spark, "event-state"))
-    return spark.read.schema(state.schema).parquet(path)
+    return _write_sync(stored_events(spark, base_dir), snapshot(spark, base_dir), _ts(spark, base_dir, run_ts),
+                       state_root or scratch_path(spark, "event-state"))[versioned.DEFAULT_TABLE]
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,22 +137,15 @@ def divisions_to_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return due_divisions(events, event_division_list(spark, base_dir), landed)
 
 
-def run_sync(spark: SparkSession, base_dir: str, state_root: str, run_ts: dt.datetime) -> dict[str, DataFrame | str]:
+def run_sync(spark: SparkSession, base_dir: str, state_root: str, run_ts: dt.datetime) -> dict[str, DataFrame]:
     """One sync run against a versioned state table at ``state_root``.
 
     The current version is read (a missing table counts as empty; other errors
     fail), the snapshot applied, and the result written as a new version.  Returns
-    the new version's path, the missing events and the summary.
+    the new table (``data``), the ``missing`` events and the ``summary`` as written.
     """
-    empty = spark.createDataFrame([], STATE_SCHEMA)
-    state = versioned.read_current(spark, state_root, empty)
-    snap = snapshot(spark, base_dir).persist()
-    new_state = Y.apply_snapshot(state, snap, F.lit(run_ts).cast("timestamp"))
-    path = versioned.write_next(new_state, state_root)
-    written = spark.read.parquet(path)
-    summary = Y.sync_summary(written, Y.diff_snapshot(state, snap))
-    missing = Y.missing_from_snapshot(state, snap)
-    return {"path": path, "state": written, "missing": missing, "summary": summary}
+    state = versioned.read_current(spark, state_root, spark.createDataFrame([], STATE_SCHEMA))
+    return _write_sync(state, snapshot(spark, base_dir), F.lit(run_ts).cast("timestamp"), state_root)
 
 
 # Reference SQL (DuckDB) for the snapshot jobs above, stated from their definitions over the

@@ -23,6 +23,13 @@ from heatwise.sources.documents import with_row_identity
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+#: End tags that pages may leave out: a tag ends the open elements named first, up to the nearest of those named last.
+IMPLIED_ENDS = {
+    "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"td", "th", "tr"}, {"table"}),
+    "li": ({"li"}, {"ul", "ol", "table"}), "p": ({"p"}, {"td", "th", "table", "button"}),
+}
+
+
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -49,7 +56,8 @@ class Node:
         found = self.find_all(tag, cls)
         return found[0] if found else None
 
-    def raw_text(self) -> str:
+    def strings(self) -> list[str]:
+        """The pieces of text below this element, in document order."""
         parts, waiting = [], [self]
         while waiting:
             item = waiting.pop()
@@ -57,11 +65,11 @@ class Node:
                 parts.append(item)
             else:
                 waiting.extend(reversed(item.children))
-        return "".join(parts)
+        return parts
 
     def text(self) -> str:
         """Text content with whitespace runs (no-break spaces included) squashed and trimmed."""
-        return " ".join(self.raw_text().split())
+        return " ".join("".join(self.strings()).split())
 
 
 class _TreeBuilder(HTMLParser):
@@ -70,7 +78,16 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.cur = self.root
 
+    def end_open(self, ended: set[str], scope: set[str]) -> None:
+        node = self.cur
+        while node is not None and node.tag not in scope:
+            if node.tag in ended:
+                self.cur = node.parent
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        if tag in IMPLIED_ENDS:
+            self.end_open(*IMPLIED_ENDS[tag])
         node = Node(tag, {k: (v or "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID_TAGS:
@@ -212,14 +229,15 @@ def profile(url: str, doc: Node) -> list[dict]:
     if base is not None:
         m = re.search(r"Age:\s*([0-9]+)", base.text())
         age = int(m.group(1)) if m else None
-        holders = [n for n in base.iter() if "Nationality:" in n.text()]
-        if holders:
-            inner = holders[-1].text()
-            nationality = inner.split("Nationality:", 1)[1].strip()
+        pieces = [piece for s in base.strings() if (piece := " ".join(s.split()))]
+        label = next((i for i, piece in enumerate(pieces) if "Nationality:" in piece), None)
+        if label is not None:  # the value may stand in an element of its own, but another label is no value
+            value = pieces[label].split("Nationality:", 1)[1].strip() or next(iter(pieces[label + 1:]), "")
+            nationality = None if value.endswith(":") else value
     spons = doc.find(cls="sponsors")
     sponsors = spons.text() if spons is not None else None
-    if sponsors is not None and sponsors.startswith("Sponsors"):
-        sponsors = sponsors[len("Sponsors"):].strip()
+    if sponsors is not None:
+        sponsors = sponsors.removeprefix("Sponsors").strip()
     name = _none_if_nan(h2.text() if h2 else None)
     sail_no = _none_if_nan(sail.text() if sail else None)
     return [{
