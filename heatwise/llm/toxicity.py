@@ -133,8 +133,13 @@ class ToxicityModel:
         return self.document_score(mass, sizes), spans
 
     def document_score(self, mass: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Score from the expected number of toxic tokens and the text's length."""
-        return 1 / (1 + np.exp(-np.clip(_curve_inputs(mass, tokens) @ self.curve, -30, 30)))
+        """Score from the expected number of toxic tokens and the text's length.
+
+        A text is at most as likely to hold a toxic token as it is expected to hold, so the
+        curve, which is learned on longer texts, cannot make a short or empty one look toxic.
+        """
+        curve = 1 / (1 + np.exp(-np.clip(_curve_inputs(mass, tokens) @ self.curve, -30, 30)))
+        return np.clip(mass, 0, curve)
 
 
 def _curve_inputs(mass: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -209,7 +214,7 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 35, penalty: float = 1
     by_word = bias + np.bincount(pairs[:, 0], weight[pairs[:, 1]], len(vocabulary))
     p, _ = marginals(by_word[ids], start, log_a)
     mass = np.bincount(doc, p, len(texts))
-    model.curve = _fit_curve(_curve_inputs(mass, sizes), toxic)
+    model.curve = _fit_curve(_curve_inputs(mass, sizes)[sizes > 0], toxic[sizes > 0])
     return model
 
 
@@ -243,7 +248,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Column ``struct(score double, spans array<struct(start int, end int)>)`` of a text column.
 
-    Null and empty texts have no token and get the curve's lowest score.
+    Null and empty texts have no token that could be toxic and score 0.
     """
     cache: dict[str, float] = {}
 
