@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.llm.recurrent import Adam, Cell, new_cell
-from heatwise.llm.tables import hash_order, id_remainder, read_table
+from heatwise.llm.tables import draw, hash_order, id_remainder, read_table
 from heatwise.session import cut_lineage
 
 HIDDEN = 16
@@ -262,9 +262,10 @@ def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
           known_words: int = KNOWN_WORDS) -> WordModel:
     """Fit on all documents after a start on at most ``sample``; ``counts`` covers all too (see :func:`count_tokens`)."""
     totals = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
-    drawn = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .orderBy(hash_order(F.col("id"), "language model"), "id").limit(sample).toPandas())
+    # merged before it is sent: each task's own top words would otherwise all go to the driver
+    top = cut_lineage(counts.orderBy(F.desc("n"), "word").limit(known_words)).toPandas()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    drawn = draw(texts, "id", "language model", sample, docs.count()).toPandas()
     known = [bytes(w) for w in top["word"]]
     start = fit(drawn["text"].tolist(), known, top["n"].to_numpy(np.int64), int(totals[0] or 0), int(totals[1]))
     return refine(docs, start, id_col, text_col)

@@ -332,12 +332,11 @@ def _merge_ranges(ranges: pd.DataFrame) -> pd.DataFrame:
     if not len(ranges):
         return ranges.astype("int64")
     r = ranges.sort_values(["doc", "begin", "end"])
-    doc, begin, end = (r[c].to_numpy(np.int64) for c in ("doc", "begin", "end"))
-    far = np.maximum.accumulate(end + (np.cumsum(np.append(0, doc[1:] != doc[:-1])) << 40))
-    place = begin + (np.cumsum(np.append(0, doc[1:] != doc[:-1])) << 40)
-    new = np.append(True, place[1:] > far[:-1])
+    doc, begin = r["doc"].to_numpy(np.int64), r["begin"].to_numpy(np.int64)
+    far = r.groupby("doc")["end"].cummax().to_numpy(np.int64)
+    new = np.append(True, (doc[1:] != doc[:-1]) | (begin[1:] > far[:-1]))
     last = np.append(np.flatnonzero(new)[1:] - 1, len(r) - 1)
-    return pd.DataFrame({"doc": doc[new], "begin": begin[new], "end": far[last] & ((1 << 40) - 1)})
+    return pd.DataFrame({"doc": doc[new], "begin": begin[new], "end": far[last]})
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,3 +29,15 @@ def id_remainder(id_col: Column, modulus: int) -> Column:
 def hash_order(id_col: Column, salt: str) -> Column:
     """A pseudo-random but repeatable sort key, used to draw bounded training samples."""
     return F.xxhash64(id_col.cast("string"), F.lit(salt))
+
+
+def draw(table: DataFrame, id_col: str, salt: str, count: int, rows: int) -> DataFrame:
+    """The ``count`` rows that come first in :func:`hash_order`, of a table known to have ``rows``.
+
+    A threshold on the hash leaves only some more than that before they are sorted, so what the
+    tasks hand over does not grow with their number.
+    """
+    order = hash_order(F.col(id_col), salt)
+    share = (count + 6 * count**0.5 + 12) / max(rows, 1)
+    near = table.where(order < F.lit(int(share * 2**64) - 2**63)) if share < 1 else table
+    return near.orderBy(order, id_col).limit(count)

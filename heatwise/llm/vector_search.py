@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatwise.llm.tables import hash_order, read_table
+from heatwise.llm.tables import draw, read_table
 from heatwise.session import cut_lineage
 
 NEIGHBOURS = 20
@@ -85,7 +85,7 @@ def fit_index(vectors: DataFrame, count: int, recall: float = TARGET_RECALL, see
     longest, rows = vectors.agg(F.max(F.sqrt(squared)), F.count(F.lit(1))).first()
     if not rows:
         return None
-    sample = vectors.orderBy(hash_order(F.col("id"), "vectors"), "id").limit(SAMPLE_VECTORS).toPandas()
+    sample = draw(vectors, "id", "vectors", SAMPLE_VECTORS, rows).toPandas()
     index = Index(np.zeros((1, 1)), np.zeros((1, 1)), float(longest) * (1 + 1e-12))
     points = index.place(np.stack(sample["vector"]).astype(float))
     rng = np.random.default_rng(seed)

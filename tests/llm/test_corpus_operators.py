@@ -10,11 +10,12 @@ import random
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from heatwise.llm import (
-    byte_bpe, components, exact_dedup, html_text, language_id, language_model, near_duplicates, repeated_text, source_mix, toxicity, vector_search,
+    byte_bpe, components, exact_dedup, html_text, language_id, language_model, near_duplicates, repeated_text, source_mix, tables, toxicity, vector_search,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, body string"
@@ -132,6 +133,15 @@ def test_passage_far_into_a_long_text_has_the_units_it_has_alone():
         assert (found[inside] == expected[rest]).all()
 
 
+def test_ranges_of_very_many_documents_are_merged():
+    count = (1 << 23) + 1000
+    doc = np.arange(count)
+    ranges = pd.DataFrame({"doc": np.append(doc, doc[-2:]), "begin": np.append(doc % 7, [3, 90]), "end": np.append(doc % 7 + 50, [80, 99])})
+    merged = repeated_text._merge_ranges(ranges)
+    assert len(merged) == count + 1 and (merged["doc"].to_numpy()[:count] == doc).all()
+    assert merged.iloc[-3:].to_numpy().tolist() == [[count - 2, min(3, (count - 2) % 7), 80], [count - 1, (count - 1) % 7, (count - 1) % 7 + 50], [count - 1, 90, 99]]
+
+
 def test_ranges_are_compared_by_their_bytes():
     data = np.frombuffer(b"abcdefghijk-abcdefghijk-abcdefghijX-", np.uint8)
     a, b = np.array([0, 0, 0]), np.array([12, 24, 24])
@@ -200,6 +210,15 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     found = spark.createDataFrame([*sample(20), (None, 0), ("", 0)], "text string, y int").select("text", "y", toxicity.toxicity(F.col("text"), model).alias("t")).collect()
     assert np.mean([(r.t.score >= 0.5) == r.y for r in found]) > 0.95
     assert {r.text[s.start:s.end] for r in found for s in r.t.spans if r.y} == {"zorgon", "zorgit"}
+    empty = [r.t.score for r in found if not r.text]
+    assert len(empty) == 2 and max(empty) < min(0.5, *(r.t.score for r in found if r.y))
+
+
+def test_drawn_rows_are_those_of_a_full_sort(spark):
+    ids = spark.range(5000).withColumnRenamed("id", "doc_id")
+    expected = [r.doc_id for r in ids.orderBy(tables.hash_order(F.col("doc_id"), "x"), "doc_id").limit(100).collect()]
+    assert [r.doc_id for r in tables.draw(ids, "doc_id", "x", 100, 5000).collect()] == expected
+    assert tables.draw(ids, "doc_id", "x", 9000, 5000).count() == 5000
 
 
 def test_marginals_equal_enumeration():
