@@ -147,6 +147,39 @@ def division_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     return standings_from_docs(current_docs(spark, base_dir))
 
 
+def result_faults(docs: DataFrame) -> DataFrame:
+    """Results that contradict themselves or their heat; one row per result and fault.
+
+    Everything is judged inside a heat, on rows shuffled once by heat.
+    """
+    r = D.results(docs)
+    rides = F.flatten(F.filter(F.map_values("r.rides"), lambda x: x.isNotNull()))
+    points = F.aggregate(F.filter(rides, lambda x: x["scoring_ride"] & x["total"].isNotNull()), F.lit(0).cast("decimal(12,2)"),
+                         lambda total, x: (total + x["total"]).cast("decimal(12,2)"))
+    rows = r.select(*DIV, "heat_id", F.col("r.athleteId").alias("athlete_id"), F.col("r.total").alias("total"),
+                    F.col("r.place").try_cast("int").alias("place"), F.coalesce(points, F.lit(0)).alias("points"),
+                    F.greatest(F.coalesce(F.size(rides), F.lit(0)), F.lit(0)).alias("rides"))
+    heat = Window.partitionBy(*DIV, "heat_id")
+    lower = heat.orderBy((100 * F.col("total")).cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    athlete = Window.partitionBy(*DIV, "heat_id", "athlete_id")
+    known = F.col("athlete_id").isNotNull()
+    faults = {
+        "No Athlete": ~known,
+        "Repeated Athlete": known & (F.count(F.lit(1)).over(athlete) > 1),
+        "No Place": F.col("place").isNull(),
+        "Wrong Total": known & (F.sum("rides").over(athlete) > 0) & ~F.col("total").eqNullSafe(F.sum("points").over(athlete)),
+        "Wrong Place": F.col("total").isNotNull() & (F.col("best_lower") < F.col("place")),
+    }
+    judged = rows.withColumn("best_lower", F.min(F.when(F.col("total").isNotNull(), F.col("place"))).over(lower)).select(
+        *DIV, "heat_id", "athlete_id", F.array_compact(F.array(*[F.when(is_one, name) for name, is_one in faults.items()])).alias("faults"))
+    return judged.select(*DIV, "heat_id", "athlete_id", F.explode("faults").alias("fault")).distinct()
+
+
+def heat_result_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heat results with a missing or repeated athlete, a missing place, a wrong total or a wrong place."""
+    return result_faults(_scored_docs(spark, base_dir))
+
+
 def competitor_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Athlete records listed as heat competitors in current division documents."""
     return D.competitors(current_docs(spark, base_dir).filter("valid"))

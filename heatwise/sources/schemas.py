@@ -127,4 +127,8 @@ HEAT_SHEET_DOC = _struct(
 )
 SCORE_ITEM = _struct(("type", S), ("score", S), ("counting", S))
 
+# The tour's scraped calendar; the last four columns hold dict and list text.
+CALENDAR = _struct(("year", I), *[(name, S) for name in (
+    "id", "section", "event_name", "event_href", "event_date", "event_id", "ladder_url", "final_rank", "category_codes", "elimination_names")])
+
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
