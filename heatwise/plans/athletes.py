@@ -9,6 +9,8 @@ year within one (score >= 80), same nationality (score >= 90).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,42 +184,22 @@ def nationality_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return nationality_candidates_of(left, right)
 
 
-def stage_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> dict[str, DataFrame]:
-    """Each fuzzy stage's candidate edges, cut from one set of pairs scoring at least 80.
-
-    Every stage's threshold is at least 80, so a single similarity join at 80 holds
-    the candidates of all three stages; each stage is then a filter on it.
-    """
-    lv = left.select("id", F.col("yob").alias("l_yob"), F.col("nationality").alias("l_nat"))
-    rv = right.select("profile_url", F.col("yob").alias("r_yob")).dropDuplicates(["profile_url"])
-    scored = pairs.join(lv, "id").join(rv, "profile_url")
-    fuzzy = scored.filter(F.col("score") >= FUZZY)
-    band = scored.filter(F.col("l_yob").isNotNull() & F.col("r_yob").isNotNull()
-                         & (F.abs(F.col("l_yob") - F.col("r_yob")) <= 1) & (F.col("score") >= BIRTH_YEAR))
-    labels = right.select("profile_url", F.col("heats_nationality").alias("l_nat")).filter(
-        F.col("l_nat").isNotNull() & (F.col("l_nat") != "")).distinct()
-    same_nat = scored.filter(F.col("score") >= NATIONALITY).join(labels, ["profile_url", "l_nat"], "left_semi")
-    keep = ["id", "profile_url", "score"]
-    return {"Fuzzy91": fuzzy.select(*keep), "YOB±1": band.select(*keep), "CountryMatch": same_nat.select(*keep)}
-
-
 def link(left: DataFrame, right: DataFrame) -> DataFrame:
     """Staged one-to-one linkage; one row per left id, unmatched rows with stage ``Unmatched``.
 
     Both sides are materialised once in the checkpoint folder, so the parsing of
-    profile pages and the roster merge are not redone by every stage, and the
-    similarity join runs once for all stages.
+    profile pages and the roster merge are not redone by every stage.  Names that match
+    exactly leave first; the other stages' candidates are looked for among the rest.
     """
     left, right = cut_lineage(left), cut_lineage(right)
-    right_once = right.dropDuplicates(["profile_url"])
-    matched = K.exact_matches(left, right_once).select("id", "profile_url", "score", "stage")
-    pairs = cut_lineage(K.similar_pairs(left, right_once, min(FUZZY, BIRTH_YEAR, NATIONALITY)))
-    edges_by_stage = stage_edges(pairs, left, right)
-    lorder = left.select("id", "lorder")
-    for stage in STAGE_NAMES[1:]:
-        edges = K.remaining(K.remaining(edges_by_stage[stage], matched, "id"), matched, "profile_url")
-        taken = K.greedy_assign(edges, lorder).select("id", "profile_url", "score", F.lit(stage).alias("stage"))
-        matched = matched.unionByName(taken)
+    matched = cut_lineage(K.exact_matches(left, right.dropDuplicates(["profile_url"])).select("id", "profile_url", "score", "stage"))
+    l_rest, r_rest = K.remaining(left, matched, "id"), K.remaining(right, matched, "profile_url")
+    candidates = [fuzzy_candidates(l_rest, r_rest.dropDuplicates(["profile_url"])), birth_year_candidates_of(l_rest, r_rest),
+                  nationality_candidates_of(l_rest, r_rest)]
+    edges = functools.reduce(DataFrame.unionByName, [c.withColumn("stage", F.lit(i)) for i, c in enumerate(candidates)])
+    taken = K.greedy_stages(edges, l_rest.select("id", "lorder"))
+    stage = F.element_at(F.array(*[F.lit(name) for name in STAGE_NAMES[1:]]), F.col("stage") + 1)
+    matched = cut_lineage(matched.unionByName(taken.withColumn("stage", stage)))
     unmatched = K.remaining(left, matched, "id").select(
         "id", F.lit(None).cast("string").alias("profile_url"), F.lit(0).alias("score"), F.lit("Unmatched").alias("stage"))
     return matched.unionByName(unmatched).select("id", "profile_url", F.col("score").cast("int"), "stage")

@@ -3,14 +3,17 @@ one-to-one matching equals a sequential greedy pass written in plain Python."""
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from heatwise.functions.similarity import name_score, normalize_name, sorted_words
+from heatwise.operators import components, linkage
 from heatwise.plans import athletes as A
 from heatwise.plans.tour import profiles
+from heatwise.session import cut_lineage
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -167,3 +170,40 @@ def test_unmatched_profiles_have_unused_sail_numbers(spark, sides):
     assert rows and all(r["sail_no"] not in used for r in rows)
     assert {r["profile_url"] for r in rows} == {
         r["profile_url"] for r in valid.collect() if r["sail_no"] not in used}
+
+
+def greedy(edges, order):
+    """The staged pass over ``(id, url, score, stage)`` as a plain loop."""
+    used, out = set(), set()
+    for stage in sorted({e[3] for e in edges}):
+        for left in order:
+            free = [e for e in edges if e[0] == left and e[3] == stage and not {("l", left), ("r", e[1])} & used]
+            if free:
+                best = min(free, key=lambda e: (-e[2], e[1]))
+                out.add(best)
+                used |= {("l", left), ("r", best[1])}
+    return out
+
+
+@pytest.mark.parametrize("most", [10**6, 5], ids=["in one task", "in rounds"])
+def test_stages_equal_a_sequential_pass(spark, most):
+    rng = random.Random(8)
+    edges = {(f"{rng.randint(0, 40):02d}", f"u{rng.randint(0, 40)}", rng.randint(80, 100), rng.randint(0, 2)) for _ in range(90)}
+    edges = list({e[:2] + e[3:]: e for e in edges}.values())
+    _compare(spark, edges, most)
+
+
+def test_a_chain_of_names_takes_few_rounds(spark, monkeypatch):
+    # every name prefers the profile that the name before it takes
+    chain = [e for i in range(500) for e in ((f"{i:03d}", f"u{i:03d}", 95, 0), (f"{i:03d}", f"u{i + 1:03d}", 92, 0))]
+    cuts = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: cuts.append(1) or cut_lineage(df))
+    _compare(spark, chain, 10**6)
+    assert len(cuts) <= 14
+
+
+def _compare(spark, edges, most):
+    frame = spark.createDataFrame(edges, "id string, profile_url string, score int, stage int").repartition(4)
+    order = sorted({e[0] for e in edges}, reverse=True)
+    lorder = spark.createDataFrame([(i, (f"{k:04d}", 0, None, i)) for k, i in enumerate(order)], "id string, lorder struct<n:string,nn:int,c:string,k:string>")
+    assert {tuple(r) for r in linkage.greedy_stages(frame, lorder, most).collect()} == greedy(edges, order)
