@@ -1,13 +1,17 @@
 """Text column expressions shared by the cleaning jobs.
 
 All functions take and return ``Column`` objects and compile to built-in Spark
-expressions, so they run inside whole-stage code generation.
+expressions, so they run inside whole-stage code generation (except ``without_accents``).
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A character that can be part of a word: letters, digits and underscore, in any script.
 _WORD = r"[\p{L}\p{N}_]"
@@ -35,6 +39,12 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
+@F.pandas_udf(T.StringType())
+def without_accents(text: pd.Series) -> pd.Series:
+    """Letters without their marks (canonical decomposition), for which Spark has no function."""
+    return text.map(lambda t: "".join(c for c in unicodedata.normalize("NFD", t) if not unicodedata.combining(c)), na_action="ignore")
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case every letter that starts the text or follows a non-letter; lower-case the others.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,15 @@ def resolve_heats_ids(used: DataFrame, merged: DataFrame) -> DataFrame:
     return used.join(known, "athlete_id", "left").select("athlete_id", status.alias("status"), "person_id", "results")
 
 
-def resolve_tour_ids(used: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
+def resolve_tour_ids(used: DataFrame, sailed: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
     """Tour athletes of ``athlete_id, results``, found by the sail number at the end of their key.
 
-    A sail number that several keys or several profiles carry names nobody for sure.
+    A sail number that several keys of ``sailed`` (distinct ``athlete_id``) or several profiles
+    carry names nobody for sure.
     """
     used = used.withColumn("sail_no", after_last("athlete_id", "_"))
-    keys = used.filter(F.col("athlete_id").isNotNull()).groupBy("sail_no").agg(F.count(F.lit(1)).alias("keys"))
+    keys = (sailed.filter(F.col("athlete_id").isNotNull()).groupBy(after_last("athlete_id", "_").alias("sail_no"))
+            .agg(F.count(F.lit(1)).alias("keys")))
     owners = profiles.groupBy("sail_no").agg(F.count(F.lit(1)).alias("owners"), F.min("profile_url").alias("profile_url"))
     linked = links.filter(F.col("profile_url").isNotNull()).select("profile_url", F.col("id").alias("roster_id"))
     status = (F.when((F.col("keys") > 1) | (F.col("owners") > 1), "Shared")
@@ -34,18 +38,14 @@ def resolve_tour_ids(used: DataFrame, profiles: DataFrame, links: DataFrame) ->
             .withColumn("status", status).select("athlete_id", "status", person.alias("person_id"), "results"))
 
 
-def result_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The person behind every athlete id of both providers' heat results, or why there is none.
+def resolve_persons(spark: SparkSession, base_dir: str, heats: DataFrame, sailors: DataFrame, sailed: DataFrame) -> DataFrame:
+    """The person behind every athlete id of both providers (``athlete_id, results`` each), or why there is none.
 
     ``status`` is Linked, Unknown, Shared (a sail number with several owners) or Missing (no
     id).  Ids that lead to nobody keep a person of their own, ``source:athlete_id``.
     """
-    def used(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("results"))
-
-    heats = resolve_heats_ids(used(results.division_heat_results(spark, base_dir)), athletes.merged_roster_athletes(spark, base_dir))
-    sailors = resolve_tour_ids(used(ladders.ladder_heat_results(spark, base_dir)), tour.tour_profiles(spark, base_dir).filter("valid"),
-                               athletes.athlete_linkage(spark, base_dir))
+    heats = resolve_heats_ids(heats, athletes.merged_roster_athletes(spark, base_dir))
+    sailors = resolve_tour_ids(sailors, sailed, tour.tour_profiles(spark, base_dir).filter("valid"), athletes.athlete_linkage(spark, base_dir))
     both = heats.withColumn("source", F.lit("heats")).unionByName(sailors.withColumn("source", F.lit("tour")))
     missing = F.col("athlete_id").isNull()
     own = F.concat("source", F.lit(":"), "athlete_id")
@@ -53,6 +53,16 @@ def result_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.when(~missing, F.coalesce("person_id", own)).alias("person_id"), "results")
 
 
+def _used(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("results"))
+
+
+def result_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind every athlete id of both providers' heat results (see :func:`resolve_persons`)."""
+    sailors = _used(ladders.ladder_heat_results(spark, base_dir))
+    return resolve_persons(spark, base_dir, _used(results.division_heat_results(spark, base_dir)), sailors, sailors)
+
+
 def _unlisted(facts: dict[str, DataFrame], division: str, listed: DataFrame) -> DataFrame:
     """Row counts of the divisions in ``facts`` that ``listed`` lacks; facts are counted before the join."""
     out = None
@@ -117,3 +127,34 @@ def heat_structure_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     found = matching_events(events, tour_events)
     return events.select("org", "event_id", "name").join(found, ["org", "event_id"], "left").select(
         "org", "event_id", "name", "tour_event_id", "score")
+
+
+def unfetched(wanted: DataFrame, saved: DataFrame) -> DataFrame:
+    """Distinct ``kind, target`` of ``wanted`` that no row of ``saved`` has; both name a ``place`` to look in."""
+    return wanted.where(F.col("target").isNotNull()).join(saved, ["place", "target"], "left_anti").select("kind", "target").distinct()
+
+
+def tour_fetch_list(spark: SparkSession, base_dir: str, base_url: str = tour.DEFAULT_SITE) -> DataFrame:
+    """Everything that saved pages and ladders refer to and that was not fetched yet.
+
+    ``kind`` is profile, page, event (an event's ladder and result pages), result, ladder or
+    heat_sheet.  Ladders and sheets that cannot be read count as missing.
+    """
+    def rows(df: DataFrame, place: str, target: str | F.Column, kind: str | F.Column) -> DataFrame:
+        return df.select(F.lit(place).alias("place"), F.lit(kind).alias("kind") if isinstance(kind, str) else kind,
+                         (F.col(target) if isinstance(target, str) else target).alias("target"))
+
+    event = F.substring_index(F.substring_index("href", "?", 1), "/", -1)
+    pages = F.explode(F.array(*[F.concat(F.lit(f"{base_url}/events/"), event, F.lit(f"/{page}")) for page in ("ladders", "results")]))
+    wanted = [
+        rows(tour.tour_profile_links(spark, base_dir, base_url), "url", "link", F.col("kind")),
+        rows(tour.tour_event_cards(spark, base_dir), "url", pages, "event"),
+        rows(tour.tour_discipline_links(spark, base_dir), "discipline", "code", "result"),
+        rows(tour.tour_ladder_links(spark, base_dir), "ladder", "code", "ladder"),
+        rows(ladders.ladder_heat_results(spark, base_dir), "sheet", "heat_id", "heat_sheet"),
+    ]
+    urls = tour.url_params(spark, base_dir)
+    saved = [rows(urls, "url", "url", ""), rows(urls, "discipline", "discipline", ""),
+             rows(ladders.readable_ladders(spark, base_dir), "ladder", "category_code", ""),
+             rows(ladders.readable_sheets(spark, base_dir), "sheet", "heat_id", "")]
+    return unfetched(functools.reduce(DataFrame.unionByName, wanted), functools.reduce(DataFrame.unionByName, saved))

@@ -25,6 +25,14 @@ def _sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.parse_sheets(read_table(spark, base_dir, "heat_sheets"))
 
 
+def readable_ladders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ladders(spark, base_dir).filter("valid").select(*LADDER)
+
+
+def readable_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _sheets(spark, base_dir).filter("valid").select("heat_id")
+
+
 def ladder_eliminations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every elimination of the landed ladder XML with sex, type, advancing count and size."""
     e = L.eliminations(_ladders(spark, base_dir))

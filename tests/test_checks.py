@@ -24,7 +24,7 @@ def test_shared_sail_numbers_name_nobody(spark):
     used = spark.createDataFrame([("A_K-1", 1), ("B_K-2", 1), ("C_K-2", 1), ("D_K-3", 1), ("E_K-4", 1), ("F_K-5", 1)], "athlete_id string, results long")
     profiles = spark.createDataFrame([("K-1", "u1"), ("K-2", "u2"), ("K-3", "u3"), ("K-3", "u4"), ("K-5", "u5")], "sail_no string, profile_url string")
     links = spark.createDataFrame([("77", "u1"), ("78", None)], "id string, profile_url string")
-    got = {r.athlete_id: (r.status, r.person_id) for r in checks.resolve_tour_ids(used, profiles, links).collect()}
+    got = {r.athlete_id: (r.status, r.person_id) for r in checks.resolve_tour_ids(used, used, profiles, links).collect()}
     assert got == {"A_K-1": ("Linked", "77"), "B_K-2": ("Shared", None), "C_K-2": ("Shared", None), "D_K-3": ("Shared", None),
                    "E_K-4": ("Unknown", None), "F_K-5": ("Linked", "u5")}
 
