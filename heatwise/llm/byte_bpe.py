@@ -30,6 +30,8 @@ from heatwise.llm.tables import read_table
 
 LANE = 512
 CACHE_PIECES = 400_000
+#: Longer pieces, such as encoded images, rarely return and are not kept.
+CACHED_CHARS = 64
 BATCH_CHARS = 2_000_000
 NO_MERGE = np.iinfo(np.int32).max
 #: Pieces of up to so many bytes are merged side by side, in matrices of these widths.
@@ -230,6 +232,9 @@ def encode_texts(texts: list[str], merges: Merges, cache: dict[str, bytes]) -> l
     for end in np.searchsorted(starts, ends).tolist():  # each separator is a piece of its own
         out.append(b"".join(map(cache.__getitem__, pieces[begin:end])))
         begin = end + 1
+    for piece in new:
+        if len(piece) > CACHED_CHARS:
+            del cache[piece]
     return out
 
 
