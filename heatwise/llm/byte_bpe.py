@@ -265,12 +265,11 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[Iterable[bytes]], list[bytes]]
 _CACHES: dict[int, dict[str, bytes]] = {}
 
 
-def encode(text: Column, ranks: dict[bytes, int]) -> Column:
-    """Binary column of a text column's token ids; a null text counts as empty."""
+def _encoder(ranks: dict[bytes, int]) -> Callable[[pd.Series], list[bytes]]:
+    """A function from texts to ids that takes a bounded number of characters at a time."""
     key, merges = zlib.crc32(b"\n".join(ranks)), Merges(ranks)
 
-    @F.pandas_udf("binary")
-    def apply(texts: pd.Series) -> pd.Series:
+    def run(texts: pd.Series) -> list[bytes]:
         cache = _CACHES.setdefault(key, {})
         out, batch, chars = [], [], 0
         for t in texts.fillna(""):
@@ -279,8 +278,33 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
             if chars >= BATCH_CHARS:
                 out += encode_texts(batch, merges, cache)
                 batch, chars = [], 0
-        out += encode_texts(batch, merges, cache)
-        return pd.Series(out, dtype=object)
+        return out + encode_texts(batch, merges, cache)
+
+    return run
+
+
+def encode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """Binary column of a text column's token ids; a null text counts as empty."""
+    run = _encoder(ranks)
+
+    @F.pandas_udf("binary")
+    def apply(texts: pd.Series) -> pd.Series:
+        return pd.Series(run(texts), dtype=object)
+
+    return apply(text)
+
+
+def encode_and_decode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """Struct column of a text's token ids and of the bytes decoded from them.
+
+    Both come from one pass; :func:`decode` over :func:`encode` in one query would encode twice.
+    """
+    run = _encoder(ranks)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def apply(texts: pd.Series) -> pd.DataFrame:
+        ids = run(texts)
+        return pd.DataFrame({"ids": ids, "decoded": decoder(ranks)(ids)}, dtype=object)
 
     return apply(text)
 
@@ -301,9 +325,9 @@ def document_tokens(spark: SparkSession, base_dir: str, ranks_path: str | None =
     ``ranks_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names.
     """
     ranks = read_ranks(ranks_path or default_ranks_path())
-    ids = read_table(spark, base_dir, "documents", "doc_id", "text").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    both = read_table(spark, base_dir, "documents", "doc_id", "text").select("doc_id", encode_and_decode(F.col("text"), ranks).alias("t"))
+    return both.select("doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+                       F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def default_ranks_path() -> str:

@@ -161,6 +161,9 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, rows):
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [reference.encode_ordinary(t) for t in texts]
     back = docs.select("doc_id", byte_bpe.decode(byte_bpe.encode(F.col("text"), ranks), ranks).alias("b")).collect()
     assert {r.doc_id: bytes(r.b).decode() for r in back} == {r[0]: r[1] or "" for r in rows}
+    both = docs.select("text", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("t")).collect()
+    assert all(bytes(r.t.decoded).decode() == (r.text or "") for r in both)
+    assert all(np.frombuffer(r.t.ids, "<u4").tolist() == reference.encode_ordinary(r.text or "") for r in both)
 
 
 def test_mix_meets_targets(docs, none):
