@@ -60,7 +60,7 @@ def test_csv_columns_are_found_by_name_and_broken_lines_set_aside(spark, tmp_pat
     whole = {"year": 2020, "id": "007", "section": text, "event_name": "", "event_id": "01"}
     line = '2020,007,"{}","",,,01,,,,'.format(text.replace('"', '""'))
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.csv").write_text("﻿," + ",".join(names) + "\n0," + line + "\n1,2020,broken,x\n2,twenty,8,,,,,,,,,\n3,2020,9,,,,,,,,,\n", encoding="utf-8")
+    (tmp_path / "in/a.csv").write_text("\ufeff," + ",".join(names) + "\n0," + line + "\n1,2020,broken,x\n2,twenty,8,,,,,,,,,\n3,2020,9,,,,,,,,,\n", encoding="utf-8")
     # other order, a column that is unknown and most columns absent
     (tmp_path / "in/b c.csv").write_text("id,extra,year\r\n10,x,2021\r\n11\r\n", encoding="utf-8")
     rows = landing.load_calendar_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
