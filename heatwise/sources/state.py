@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,17 +46,27 @@ def _committed_attempt(spark: SparkSession, vpath: str) -> str | None:
     return markers[0][len(_MARKER):] if markers else None
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions below ``root``, oldest first; empty when ``root`` does not exist."""
+def newest_first(spark: SparkSession, root: str, below: int | None = None) -> Iterator[int]:
+    """Committed versions of ``root`` (only those under ``below`` if given), newest first.
+
+    The folder is listed once; whether a version is committed is looked up when it is asked for.
+    """
     path, fs = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        m = _VERSION.match(status.getPath().getName())
-        if m and _committed_attempt(spark, status.getPath().toString()):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        return
+    names = [_VERSION.match(status.getPath().getName()) for status in fs.listStatus(path)]
+    for version in sorted((int(m.group(1)) for m in names if m), reverse=True):
+        if (below is None or version < below) and _committed_attempt(spark, version_path(root, version)):
+            yield version
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions below ``root``, oldest first; empty when ``root`` does not exist."""
+    return sorted(newest_first(spark, root))
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return _committed_attempt(spark, version_path(root, version)) is not None
 
 
 def table_location(spark: SparkSession, root: str, version: int, table: str = DEFAULT_TABLE) -> str:

@@ -6,18 +6,17 @@ than that of every poll of the organisation that arrived before it; otherwise it
 is late and ignored.  Applied polls act in ``polled_at`` order, each as the
 snapshot of one sync (``run_ts`` = its ``polled_at``), on the stored table.
 
-State lives in a versioned folder (see :mod:`heatwise.sources.state`): version
-``n`` holds the event table and the newest applied ``polled_at`` per organisation
-after micro-batch ``n - 1``.  A micro-batch whose version is already committed is
-skipped, so a restart that replays a batch applies nothing twice, and a stopped
-batch leaves no partial version behind.  Repeated poll rows collapse on
-``poll_id``; a repeat arriving later is not later than itself, so it is ignored.
+Each micro-batch adds the event rows of its applied polls and the newest ``polled_at`` per
+organisation to a log (see :mod:`heatwise.streaming.batch_log`), so its work follows what
+arrived.  The event table is folded from the whole log when it is read.  Its rows are then in
+poll order however the arrivals were grouped, also where two organisations list the same event
+and the older poll of one arrives after a newer poll of the other.  Repeated poll rows collapse
+on ``poll_id``; a repeat arriving later is not later than itself, so it is ignored.
 
 Every step is a distributed DataFrame operation: the late-poll test is a window
 per organisation, and the sequence of syncs is folded per event id with window
 functions (``lag`` for the previous version, then one aggregation), so no poll,
-item or event passes through the driver.  Event ids are taken to belong to one
-organisation, which keeps each id's versions in poll order whatever the batching.
+item or event passes through the driver.
 """
 
 from __future__ import annotations
@@ -32,9 +31,9 @@ from pyspark.sql.window import Window
 from heatwise.operators import sync as Y
 from heatwise.plans.sync import STATE_SCHEMA, stored_events
 from heatwise.session import scratch_path
-from heatwise.sources import state as versioned
 from heatwise.sources.catalog import last_item_per, poll_items
 from heatwise.sources.tables import stream_path
+from heatwise.streaming.batch_log import BatchLog, Tables
 
 POLL_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -43,9 +42,15 @@ POLL_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
-MARK_SCHEMA = T.StructType([T.StructField("org", T.StringType()), T.StructField("polled_at", T.TimestampType())])
 VALUES = ["name", "status", "start_date", "finish_date", "days_window", "location", "stars"]
 
+EVENT_VALUES = "id long, name string, status string, start_date string, finish_date string, days_window long, location string, stars string"
+LOG_TABLES = {
+    "stored": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATE_SCHEMA),  # the event table before the first poll
+    "polled": f"poll_id long, run_ts timestamp, {EVENT_VALUES}",
+    "marks": "org string, polled_at timestamp",
+}
+
 
 def applicable_polls(polls: DataFrame, marks: DataFrame) -> DataFrame:
     """Polls of one arrival batch that are not late.
@@ -61,9 +66,9 @@ def applicable_polls(polls: DataFrame, marks: DataFrame) -> DataFrame:
     return with_mark.filter(F.col("seen").isNull() | (F.col("polled_at") > F.col("seen"))).drop("mark", "seen")
 
 
-def new_marks(polls: DataFrame, marks: DataFrame) -> DataFrame:
-    """Newest ``polled_at`` per organisation over earlier marks and this batch's arrivals."""
-    return marks.unionByName(polls.select("org", "polled_at")).groupBy("org").agg(F.max("polled_at").alias("polled_at"))
+def newest_polls(polls: DataFrame) -> DataFrame:
+    """Newest ``polled_at`` per organisation."""
+    return polls.groupBy("org").agg(F.max("polled_at").alias("polled_at"))
 
 
 def poll_versions(applied: DataFrame) -> DataFrame:
@@ -126,36 +131,18 @@ def fold_versions(state: DataFrame, versions: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA])
 
 
-def apply_polls(state: DataFrame, marks: DataFrame, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored table and organisation marks after one arrival batch of polls."""
-    applied = applicable_polls(polls, marks)
-    return fold_versions(state, poll_versions(applied)), new_marks(polls, marks)
-
-
-class StatusTracker:
-    """``foreachBatch`` handler that applies each micro-batch of polls as a new state version."""
+def found_events(polls: DataFrame, initial_state: DataFrame, version: int, earlier: Tables) -> Tables:
+    """Log rows of one micro-batch of polls; the first one also keeps the table that the stream starts from."""
+    marks = newest_polls(earlier["marks"])
+    return {
+        "stored": initial_state if version == 1 else initial_state.limit(0),
+        "polled": poll_versions(applicable_polls(polls, marks)),
+        "marks": newest_polls(polls.select("org", "polled_at")),
+    }
 
-    def __init__(self, spark: SparkSession, state_root: str, initial_state: DataFrame):
-        self.spark = spark
-        self.state_root = state_root
-        self.initial_state = initial_state
 
-    def current(self, below: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """State and marks of the newest committed version (below ``below`` when given)."""
-        done = [v for v in versioned.versions(self.spark, self.state_root) if below is None or v < below]
-        if not done:
-            return self.initial_state, self.spark.createDataFrame([], MARK_SCHEMA)
-        events = versioned.table_location(self.spark, self.state_root, done[-1], "events")
-        marks = versioned.table_location(self.spark, self.state_root, done[-1], "marks")
-        return self.spark.read.schema(STATE_SCHEMA).parquet(events), self.spark.read.schema(MARK_SCHEMA).parquet(marks)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in versioned.versions(self.spark, self.state_root):
-            return
-        state, marks = self.current(below=version)
-        new_state, marks2 = apply_polls(state, marks, batch)
-        versioned.write_version(self.spark, self.state_root, version, {"events": new_state, "marks": marks2})
+def status_log(spark: SparkSession, work_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{work_dir}/state", LOG_TABLES, lambda log: {**log, "marks": newest_polls(log["marks"])})
 
 
 def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -168,17 +155,22 @@ def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 def run_status_stream(spark: SparkSession, source: str, initial_state: DataFrame, work_dir: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the stream; returns the query.  ``work_dir`` holds the checkpoint and the state versions."""
-    tracker = StatusTracker(spark, f"{work_dir}/state", initial_state)
+    """Start the stream; returns the query.  ``work_dir`` holds the checkpoint and the log."""
+    log = status_log(spark, work_dir)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        log.add(batch_id, lambda version, earlier: found_events(batch, initial_state, version, earlier))
+
     writer = (poll_stream(spark, source, max_files_per_trigger).writeStream
-              .foreachBatch(tracker).option("checkpointLocation", f"{work_dir}/checkpoint"))
+              .foreachBatch(take_in).option("checkpointLocation", f"{work_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_state(spark: SparkSession, work_dir: str, initial_state: DataFrame) -> DataFrame:
-    """The stored event table of the newest committed version."""
-    return StatusTracker(spark, f"{work_dir}/state", initial_state).current()[0]
+    """The event table after all committed micro-batches; ``initial_state`` if there is none yet."""
+    log = status_log(spark, work_dir).read()
+    return initial_state if log["stored"].isEmpty() and log["polled"].isEmpty() else fold_versions(log["stored"], log["polled"])
 
 
 def track_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@ late or replayed input changes nothing, and the end state equals the batch job."
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from helpers import bag
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from heatwise.sources import state as versioned
 from heatwise.sources.tables import read_table
 from heatwise.streaming import standings_stream as SS
 from heatwise.streaming import status_stream as ST
+from heatwise.streaming.batch_log import BatchLog
 
 
 def land_in_files(df, folder: str, order_col: str, pieces: int) -> None:
@@ -96,3 +99,36 @@ def test_standings_stream_equals_batch_standings(spark, data_dir, tmp_path):
     SS.run_standings_stream(spark, landing, work, max_files_per_trigger=1).awaitTermination()
     assert versioned.versions(spark, f"{work}/state") == before
     assert bag(SS.current_standings(spark, work).collect()) == expected
+
+
+def test_shared_event_id_ends_the_same_however_polls_are_grouped(spark, data_dir, tmp_path):
+    """Two organisations list event 7; the older poll of one arrives after the newer poll of the other."""
+    def poll(poll_id, org, day, status):  # made-up polls
+        body = ('{"data":{"organisationByShortName":{"events":[{"id":"7","name":"Bay Open","status":"%s",'
+                '"date":"2026-05-01","daysWindow":3}]}}}' % status)
+        return poll_id, org, datetime.datetime(2026, 5, day), datetime.datetime(2026, 6, poll_id), body
+
+    polls = spark.createDataFrame([poll(1, "a", 1, "upcoming"), poll(2, "b", 9, "live"), poll(3, "a", 5, "on_hold")], ST.POLL_SCHEMA)
+    initial = stored_events(spark, f"{data_dir}/sf0.001").limit(0)
+    ends = []
+    for pieces in (1, 3):
+        landing, work = str(tmp_path / f"polls{pieces}"), str(tmp_path / f"work{pieces}")
+        land_in_files(polls, landing, "received_at", pieces)
+        ST.run_status_stream(spark, landing, initial, work, max_files_per_trigger=1).awaitTermination()
+        ends.append(ST.current_state(spark, work, initial).collect())
+    assert ends[0] == ends[1]
+    assert [(r.id, r.status, r.updates) for r in ends[0]] == [(7, "Live", "On Hold -> Live")]
+
+
+def test_log_writes_only_what_a_batch_found_and_merges_now_and_then(spark, tmp_path):
+    def keep_last(tables):
+        return {"seen": tables["seen"].groupBy("k").agg(F.max("v").alias("v"))}
+
+    log = BatchLog(spark, str(tmp_path / "log"), {"seen": "k string, v long"}, keep_last, merge_every=3)
+    written = []
+    for batch_id in [0, 1, 1, 2, 3]:  # batch 1 is repeated, as after a stop
+        log.add(batch_id, lambda version, earlier: {"seen": spark.createDataFrame([("a", version)], "k string, v long")})
+        path = versioned.table_location(spark, log.root, batch_id + 1, "seen")
+        written.append(sorted(tuple(r) for r in spark.read.parquet(path).collect()))
+    assert written == [[("a", 1)], [("a", 2)], [("a", 2)], [("a", 3)], [("a", 4)]]
+    assert bag(log.read()["seen"].collect()) == {("a", 3): 1, ("a", 4): 1}  # versions 1 and 2 went into 3
