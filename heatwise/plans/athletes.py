@@ -18,7 +18,7 @@ from heatwise.functions.ids import record_uid, stable_id, stable_id_key
 from heatwise.functions.text import title_case
 from heatwise.operators import linkage as K
 from heatwise.operators.rules import apply_corrections, deny
-from heatwise.plans.tour import profiles
+from heatwise.plans.tour import tour_profiles
 from heatwise.session import cut_lineage
 from heatwise.sources import rosters as R
 from heatwise.sources.tables import read_table
@@ -104,7 +104,7 @@ def with_country(profiles_df: DataFrame, countries_df: DataFrame, as_of_year: in
 
 def profiles_with_country(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Every valid profile with its country and the heats provider's nationality label."""
-    valid = profiles(spark, base_dir).filter("valid")
+    valid = tour_profiles(spark, base_dir).filter("valid")
     out = with_country(valid, countries(spark, base_dir), as_of_year)
     return out.select("profile_url", "name", "sail_no", "yob", "nationality", "country", "heats_nationality")
 
@@ -117,7 +117,7 @@ def clean_profiles(valid: DataFrame, rules: DataFrame) -> DataFrame:
 
 def deny_filtered_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid profiles without denied ones, with value corrections applied."""
-    valid = profiles(spark, base_dir).filter("valid").select(
+    valid = tour_profiles(spark, base_dir).filter("valid").select(
         "profile_url", "name", "sail_no", "age", "nationality", "sponsors")
     return clean_profiles(valid, read_table(spark, base_dir, "fix_rules"))
 
@@ -156,7 +156,7 @@ def nationality_candidates_of(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     left = left_side(merged_roster_athletes(spark, base_dir))
-    right = right_side(profiles(spark, base_dir).filter("valid"), countries(spark, base_dir))
+    right = right_side(tour_profiles(spark, base_dir).filter("valid"), countries(spark, base_dir))
     return left, right
 
 
@@ -220,7 +220,7 @@ def unmatched_from(profiles_df: DataFrame, links: DataFrame, as_of_year: int = A
 
 def unmatched_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid profiles whose sail number no linkage stage matched: the tour-only athletes."""
-    valid = profiles(spark, base_dir).filter("valid")
+    valid = tour_profiles(spark, base_dir).filter("valid")
     return unmatched_from(valid, athlete_linkage(spark, base_dir))
 
 
@@ -234,7 +234,7 @@ def build_athlete_tables(spark: SparkSession, base_dir: str, as_of_year: int = A
     """
     merged = cut_lineage(merged_roster_athletes(spark, base_dir))
     rules = read_table(spark, base_dir, "fix_rules")
-    valid = cut_lineage(clean_profiles(profiles(spark, base_dir).filter("valid"), rules))
+    valid = cut_lineage(clean_profiles(tour_profiles(spark, base_dir).filter("valid"), rules))
     cdf = countries(spark, base_dir)
     links = link(left_side(merged), right_side(valid, cdf, as_of_year))
     tour = with_country(valid, cdf, as_of_year).dropDuplicates(["profile_url"])

@@ -144,13 +144,14 @@ def tour_fetch_list(spark: SparkSession, base_dir: str, base_url: str = tour.DEF
         return df.select(F.lit(place).alias("place"), F.lit(kind).alias("kind") if isinstance(kind, str) else kind,
                          (F.col(target) if isinstance(target, str) else target).alias("target"))
 
+    parsed = tour.tour_page_rows(spark, base_dir, kinds=("profile_link", "event_card", "discipline_link", "ladder_link"))
     event = F.substring_index(F.substring_index("href", "?", 1), "/", -1)
     pages = F.explode(F.array(*[F.concat(F.lit(f"{base_url}/events/"), event, F.lit(f"/{page}")) for page in ("ladders", "results")]))
     wanted = [
-        rows(tour.tour_profile_links(spark, base_dir, base_url), "url", "link", F.col("kind")),
-        rows(tour.tour_event_cards(spark, base_dir), "url", pages, "event"),
-        rows(tour.tour_discipline_links(spark, base_dir), "discipline", "code", "result"),
-        rows(tour.tour_ladder_links(spark, base_dir), "ladder", "code", "ladder"),
+        rows(tour.tour_profile_links(spark, base_dir, base_url, parsed), "url", "link", F.col("kind")),
+        rows(tour.tour_event_cards(spark, base_dir, parsed), "url", pages, "event"),
+        rows(tour.tour_discipline_links(spark, base_dir, parsed=parsed), "discipline", "code", "result"),
+        rows(tour.tour_ladder_links(spark, base_dir, parsed), "ladder", "code", "ladder"),
         rows(ladders.ladder_heat_results(spark, base_dir), "sheet", "heat_id", "heat_sheet"),
     ]
     urls = tour.url_params(spark, base_dir)

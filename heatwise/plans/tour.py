@@ -17,7 +17,7 @@ DEFAULT_SITE = "https://tour.example.org"
 
 # Query keys of the tour site's URLs, exactly as they appear (URL-encoded).
 LADDER_KEY = "tx_ladder%5Bladder%5D"
-DISCIPLINE_KEY = "tx_disc%5BeventDiscipline%5D"
+DISCIPLINE_KEY = P.RESULT_PAGE_KEY
 SAILOR_KEY = "tx_sailor%5Bid%5D"
 PAGE_KEY = "page"
 
@@ -38,50 +38,52 @@ def url_params(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def tour_seasons(spark: SparkSession, base_dir: str, min_year: int = 2016) -> DataFrame:
-    """Season ids offered in the season navigation of calendar pages, from ``min_year`` on."""
-    rows = P.extract(latest(spark, base_dir), P.seasons, "url string, year int, season_id string", min_year=min_year)
-    return rows.select("year", "season_id").distinct()
+def page_rows(spark: SparkSession, base_dir: str, kind: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Rows of one kind from the saved pages, or from ``parsed`` pages (see :func:`tour_page_rows`)."""
+    return P.of_kind(P.extract(latest(spark, base_dir), kind) if parsed is None else parsed, kind)
 
 
-def tour_event_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Completed event cards (link, title, date text) of calendar pages."""
-    return P.extract(latest(spark, base_dir), P.event_cards,
-                     "url string, href string, title string, date_text string")
+def tour_page_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None, kinds: tuple[str, ...] = tuple(P.KINDS)) -> DataFrame:
+    """Everything that saved pages hold (or the given ``kinds`` of rows), each page parsed once.
 
+    The rows are written by kind as a new version of ``out_dir`` (or a new folder below the
+    checkpoint folder) and returned as written.  The other page jobs take them as ``parsed``.
+    """
+    rows = P.extract(latest(spark, base_dir), *kinds)
+    folder = versioned.publish(spark, out_dir or scratch_path(spark, "page-rows"),
+                               lambda path: rows.write.partitionBy("kind").parquet(f"{path}/rows"))
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(*rows.columns)
 
-def tour_ladder_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ladder links of each event page in page order, with their ladder codes."""
-    return P.extract(latest(spark, base_dir), P.ladder_links, "url string, pos int, code string, label string")
 
+def tour_seasons(spark: SparkSession, base_dir: str, min_year: int = 2016, parsed: DataFrame | None = None) -> DataFrame:
+    """Season ids offered in the season navigation of calendar pages, from ``min_year`` on."""
+    rows = page_rows(spark, base_dir, "season", parsed).select(F.col("year").try_cast("int").alias("year"), "season_id")
+    return rows.filter(F.col("year") >= min_year).distinct()
 
-def tour_discipline_links(spark: SparkSession, base_dir: str, keyword: str = "wave") -> DataFrame:
-    """Discipline labels containing ``keyword`` mapped to discipline codes, per event page."""
-    return P.extract(latest(spark, base_dir), P.discipline_links, "url string, label string, code string",
-                     keyword=keyword)
+
+def tour_event_cards(spark: SparkSession, base_dir: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Completed event cards (link, title, date text) of calendar pages."""
+    return page_rows(spark, base_dir, "event_card", parsed)
 
 
-def _result_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = latest(spark, base_dir)
-    return pages.filter(url_param("url", DISCIPLINE_KEY).isNotNull())
+def tour_ladder_links(spark: SparkSession, base_dir: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Ladder links of each event page in page order, with their ladder codes."""
+    return page_rows(spark, base_dir, "ladder_link", parsed)
 
 
-def _result_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.extract(
-        _result_pages(spark, base_dir), P.result_rows,
-        "url string, pos int, place_text string, name string, sail_no string, points_text string, "
-        "athlete_id string, rejected boolean")
+def tour_discipline_links(spark: SparkSession, base_dir: str, keyword: str = "wave", parsed: DataFrame | None = None) -> DataFrame:
+    """Discipline labels containing ``keyword`` mapped to discipline codes, per event page."""
+    return page_rows(spark, base_dir, "discipline_link", parsed).filter(F.contains(F.lower("label"), F.lit(keyword.lower())))
 
 
-def tour_result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def tour_result_rows(spark: SparkSession, base_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     """Final result rows (place, name, sail number, points) of discipline result pages."""
-    rows = _result_extract(spark, base_dir).filter(~F.col("rejected"))
-    return rows.select("url", "pos", "place_text", "name", "sail_no", "points_text", "athlete_id")
+    return page_rows(spark, base_dir, "result", parsed).filter(~F.col("rejected")).drop("rejected")
 
 
-def tour_result_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+def tour_result_rejects(spark: SparkSession, base_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     """Discipline result pages without a table."""
-    return _result_extract(spark, base_dir).filter(F.col("rejected")).select("url")
+    return page_rows(spark, base_dir, "result", parsed).filter("rejected").select("url")
 
 
 def final_ranks_from_rows(rows: DataFrame) -> DataFrame:
@@ -101,23 +103,15 @@ def tour_final_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
         "url", "pos", "discipline", "athlete_id", "name", "sail_no", "place", "incomplete")
 
 
-def tour_profile_links(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_SITE) -> DataFrame:
+def tour_profile_links(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_SITE, parsed: DataFrame | None = None) -> DataFrame:
     """Distinct sailor profile and pagination URLs linked from listing pages."""
-    rows = P.extract(latest(spark, base_dir), P.profile_links, "url string, kind string, link string",
-                     base_url=base_url)
-    return rows.select("kind", "link").distinct()
-
-
-def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = P.extract(latest(spark, base_dir), P.profile,
-                     "url string, name string, sail_no string, age int, nationality string, sponsors string, "
-                     "valid boolean")
-    return rows.select(F.col("url").alias("profile_url"), "name", "sail_no", "age", "nationality", "sponsors", "valid")
+    link = F.when(F.col("link").startswith("/"), F.concat(F.lit(base_url), "link")).otherwise(F.col("link"))
+    return page_rows(spark, base_dir, "profile_link", parsed).select(F.col("link_kind").alias("kind"), link.alias("link")).distinct()
 
 
-def tour_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def tour_profiles(spark: SparkSession, base_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     """One cleaned profile record per sailor profile page, with a validity flag."""
-    return profiles(spark, base_dir)
+    return page_rows(spark, base_dir, "profile", parsed).withColumnRenamed("url", "profile_url")
 
 
 def tour_calendar(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_SITE, out_dir: str | None = None) -> DataFrame:
@@ -128,19 +122,19 @@ def tour_calendar(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_SI
     The calendar is written as a new version of ``out_dir`` (or a new folder below the
     checkpoint folder) and returned as written.
     """
-    pages = latest(spark, base_dir)
+    parsed = tour_page_rows(spark, base_dir, kinds=("event_card", "ladder_link", "discipline_link"))
 
-    def event_pages(kind: str) -> DataFrame:
-        return pages.filter(F.col("url").startswith(f"{base_url}/events/") & F.col("url").endswith(f"/{kind}"))
+    def of_pages(links: DataFrame, page: str) -> DataFrame:
+        return links.filter(F.col("url").startswith(f"{base_url}/events/") & F.col("url").endswith(f"/{page}"))
 
-    links = P.extract(event_pages("ladders"), P.ladder_links, "url string, pos int, code string, label string")
+    links = of_pages(tour_ladder_links(spark, base_dir, parsed), "ladders")
     links = links.filter(F.col("code").isNotNull()).groupBy(F.col("url").alias("ladder_url")).agg(
         F.array_sort(F.collect_list(F.struct("pos", "code", "label"))).alias("links"))
-    ranks = P.extract(event_pages("results"), P.discipline_links, "url string, label string, code string", keyword="wave")
+    ranks = of_pages(tour_discipline_links(spark, base_dir, parsed=parsed), "results")
     ranks = ranks.groupBy(F.col("url").alias("results_url")).agg(F.array_sort(F.collect_list(F.struct("label", "code"))).alias("final_rank"))
 
     event_id = F.substring_index(F.substring_index("href", "?", 1), "/", -1)
-    cards = tour_event_cards(spark, base_dir).select(
+    cards = tour_event_cards(spark, base_dir, parsed).select(
         F.regexp_extract("url", "season-([0-9]+)", 1).try_cast("int").alias("year"), event_id.alias("event_id"),
         F.col("title").alias("event_name"), F.col("href").alias("event_href"), F.col("date_text").alias("event_date")).distinct()
     event_url = F.concat(F.lit(f"{base_url}/events/"), "event_id")

@@ -3,21 +3,25 @@
 Only the latest fetch of each URL counts.  Extraction that depends on element
 nesting (a link inside a grid whose heading says "completed events", the cells
 of a table row) runs in ``mapInPandas`` with the standard library's HTML parser:
-each task parses its own batch of pages and emits flat rows, and everything
-before and after (latest fetch, dedup, joins) stays in Spark.
+each task parses its own batch of pages once and emits flat rows of every kind
+asked for, and everything before and after (latest fetch, dedup, joins) stays in Spark.
 """
 
 from __future__ import annotations
 
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatwise.functions.text import url_param
 from heatwise.sources.documents import with_row_identity
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -134,21 +138,21 @@ def _none_if_nan(v: str | None) -> str | None:
 
 # --- extractors: one page in, rows out -------------------------------------------------
 
-def seasons(url: str, doc: Node, min_year: int = 2016) -> list[dict]:
+def seasons(doc: Node) -> list[dict]:
     out = []
     for box in doc.iter():
         if {"nav-sub", "select-box"} <= box.classes:
             for ul in box.find_all("ul"):
                 for a in ul.find_all("a"):
                     t = a.text()
-                    if re.fullmatch(r"[0-9]+", t) and int(t) >= min_year:
+                    if re.fullmatch(r"[0-9]+", t):
                         href = a.attrs.get("href", "")
                         sid = href.rsplit("id=", 1)[1] if "id=" in href else None
-                        out.append({"year": int(t), "season_id": sid})
+                        out.append({"year": t, "season_id": sid})
     return out
 
 
-def event_cards(url: str, doc: Node) -> list[dict]:
+def event_cards(doc: Node) -> list[dict]:
     out = []
     for grid in doc.find_all(cls="event-calendar-grid"):
         h3 = grid.find("h3")
@@ -161,7 +165,7 @@ def event_cards(url: str, doc: Node) -> list[dict]:
     return out
 
 
-def ladder_links(url: str, doc: Node) -> list[dict]:
+def ladder_links(doc: Node) -> list[dict]:
     if doc.find(cls="no-entries-found-msg") is not None:
         return []
     out = []
@@ -176,19 +180,19 @@ def ladder_links(url: str, doc: Node) -> list[dict]:
     return out
 
 
-def discipline_links(url: str, doc: Node, keyword: str = "wave") -> list[dict]:
+def discipline_links(doc: Node) -> list[dict]:
     first_ul = doc.find("ul")
     anchors = (first_ul or doc).find_all("a")
     codes: dict[str, str] = {}
     for a in anchors:
         label = a.text()
         m = re.search(r"eventDiscipline%5D=([0-9]+)", a.attrs.get("href", ""))
-        if keyword.lower() in label.lower() and m:
+        if m:
             codes[label] = m.group(1)
     return [{"label": k, "code": v} for k, v in codes.items()]
 
 
-def result_rows(url: str, doc: Node) -> list[dict]:
+def result_rows(doc: Node) -> list[dict]:
     table = doc.find("table")
     if table is None:
         return [{"pos": None, "rejected": True}]
@@ -208,18 +212,17 @@ def result_rows(url: str, doc: Node) -> list[dict]:
     return out
 
 
-def profile_links(url: str, doc: Node, base_url: str) -> list[dict]:
+def profile_links(doc: Node) -> list[dict]:
     out = []
     for a in doc.find_all("a"):
         kind = "profile" if "sailor-link" in a.classes else "page" if "page-link" in a.classes else None
         if kind is None:
             continue
-        href = a.attrs.get("href", "").replace("&amp;", "&")
-        out.append({"kind": kind, "link": base_url + href if href.startswith("/") else href})
+        out.append({"link_kind": kind, "link": a.attrs.get("href", "").replace("&amp;", "&")})
     return out
 
 
-def profile(url: str, doc: Node) -> list[dict]:
+def profile(doc: Node) -> list[dict]:
     top = doc.find(cls="sailor-details-info-top")
     if top is None:
         return []
@@ -247,19 +250,61 @@ def profile(url: str, doc: Node) -> list[dict]:
     }]
 
 
-def extract(pages: DataFrame, extractor, schema: str, **params) -> DataFrame:
-    """Run ``extractor(url, parsed_page, **params)`` over every page; rows keep their ``url``."""
-    fields = [f.strip().split(" ")[0] for f in schema.split(",")]
+class Kind(NamedTuple):
+    """One kind of rows that pages hold."""
+
+    rows: Callable[[Node], list[dict]]
+    columns: str
+    #: Class names or link keys, as the site writes them: a page without any of them has no such rows.
+    marks: tuple[str, ...]
+
+
+KINDS = {
+    "season": Kind(seasons, "year string, season_id string", ("nav-sub",)),
+    "event_card": Kind(event_cards, "href string, title string, date_text string", ("event-calendar-grid",)),
+    "ladder_link": Kind(ladder_links, "pos int, code string, label string", ("showUid",)),
+    "discipline_link": Kind(discipline_links, "label string, code string", ("eventDiscipline%5D=",)),
+    "result": Kind(result_rows, "pos int, place_text string, name string, sail_no string, points_text string, athlete_id string, "
+                   "rejected boolean", ()),
+    "profile_link": Kind(profile_links, "link_kind string, link string", ("sailor-link", "page-link")),
+    "profile": Kind(profile, "name string, sail_no string, age int, nationality string, sponsors string, valid boolean",
+                    ("sailor-details-info-top",)),
+}
+#: Result tables carry no mark of their own; their pages are known by this key in the URL.
+RESULT_PAGE_KEY = "tx_disc%5BeventDiscipline%5D"
+
+
+def _holds(kind: str) -> Column:
+    if kind == "result":
+        return url_param("url", RESULT_PAGE_KEY).isNotNull()
+    return reduce(operator.or_, [F.contains("html", F.lit(mark)) for mark in KINDS[kind].marks])
+
+
+def extract(pages: DataFrame, *kinds: str) -> DataFrame:
+    """Rows of the given kinds from one parse of each page: ``url, kind`` and the columns of all these kinds.
+
+    Which kinds a page can hold is told from its text before it is parsed, so pages without
+    any of them never reach Python.
+    """
+    columns = dict(column.split() for kind in kinds for column in KINDS[kind].columns.split(", "))
+    held = F.filter(F.array(*[F.when(_holds(kind), F.lit(kind)) for kind in kinds]), lambda kind: kind.isNotNull())
+    blank = dict.fromkeys(columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for batch in batches:
             rows = []
-            for url, html in zip(pdf["url"], pdf["html"]):
-                for r in extractor(url, parse_html(html), **params):
-                    rows.append({"url": url, **r})
-            yield pd.DataFrame(rows, columns=fields)
+            for url, html, held_kinds in zip(batch["url"], batch["html"], batch["held"]):
+                page = parse_html(html)
+                rows += [{"url": url, "kind": kind, **blank, **row} for kind in held_kinds for row in KINDS[kind].rows(page)]
+            yield pd.DataFrame(rows, columns=["url", "kind", *columns])
+
+    schema = ", ".join(["url string", "kind string", *[f"{name} {type_}" for name, type_ in columns.items()]])
+    return pages.select("url", "html", held.alias("held")).filter(F.size("held") > 0).mapInPandas(run, schema)
+
 
-    return pages.select("url", "html").mapInPandas(run, schema)
+def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    """Rows of one kind with that kind's columns."""
+    return rows.filter(F.col("kind") == kind).select("url", *[column.split()[0] for column in KINDS[kind].columns.split(", ")])
 
 
 # Ship the extractors by value, so executors need only pandas and the standard library.

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from helpers import bag
+
 from heatwise.plans import tour
 
 SITE = "https://tour.example.org"
@@ -72,3 +74,28 @@ def test_latest_fetch_once_per_url(spark, odd):
     assert len(got) == len(newest)
     merged = got.merge(newest.rename("newest").reset_index(), on="url")
     assert (merged.fetched_at.fillna(0) == merged.newest.fillna(0)).all()
+
+
+def test_one_parse_gives_what_each_page_job_finds(spark, small, odd):
+    for base in (small, odd):
+        parsed = tour.tour_page_rows(spark, base)
+        for job in (tour.tour_seasons, tour.tour_event_cards, tour.tour_ladder_links, tour.tour_discipline_links, tour.tour_result_rows,
+                    tour.tour_result_rejects, tour.tour_profile_links, tour.tour_profiles):
+            alone = bag(job(spark, base).collect())
+            assert bag(job(spark, base, parsed=parsed).collect()) == alone
+
+
+def test_seasons_and_result_tables(spark, tmp_path):
+    nav = '<div class="nav-sub select-box"><ul><li><a href="/c?x=1&id=9">2016</a><li><a href="/c?id=8">2015</a><li><a href="/c">2020</a><li><a>All</a></ul></div>'
+    wide = "99999999999"
+    cells = "<td>{}<td><div class='rank-name'>1 {}</div><td>{}<td>x<td>y<td>{}"
+    table = ("<table><tr><th>Place" + "<tr>" + cells.format("3.", "Ana  Sol", "E-7", "10.5") + "<tr><td>short" + "<tr>"
+             + cells.format("", "Bo", "K-1", "") + "</table><table><tr><th>other</table>")
+    key = "tx_disc%5BeventDiscipline%5D"
+    base = land(spark, tmp_path, [
+        (f"{SITE}/calendar", 1, nav + nav.replace("2016", wide)), (f"{SITE}/r?{key}=5", 1, table), (f"{SITE}/r?{key}=6", 1, "no table"),
+        (f"{SITE}/r?{key}=7", 1, None), (f"{SITE}/other", 1, table)])
+    assert bag(tour.tour_seasons(spark, base).collect()) == {(2016, "9"): 1, (2020, None): 1}
+    assert [tuple(r) for r in tour.tour_result_rows(spark, base).orderBy("pos").collect()] == [
+        (f"{SITE}/r?{key}=5", 0, "3.", "1 Ana Sol", "E-7", "10.5", "Ana Sol_E-7"), (f"{SITE}/r?{key}=5", 1, "", "1 Bo", "K-1", "", "Bo_K-1")]
+    assert sorted(r.url[-1] for r in tour.tour_result_rejects(spark, base).collect()) == ["6", "7"]
