@@ -35,3 +35,10 @@ def duckdb_rows(base_dir: str, sql: str):
     for t in LANDED:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base_dir}/{t}.parquet'")
     return con.execute(sql).fetchall()
+
+
+def write_tables(spark, folder, **tables) -> str:
+    """Write ``name=(schema, rows)`` as landed tables below ``folder``; returns the folder."""
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
