@@ -2,11 +2,10 @@
 
 Every source gets a target number of words.  Each document then gets a *rate*, the
 expected number of copies, between 0 and ``max_copies``.  Among all rates that meet the
-targets, the ones closest to taking every document once have the form
-``rate = max_copies * sigmoid(a + tilt * sqrt(size))``: an exponential tilt with one unknown
-per source.  Closeness is relative entropy in which a document weighs as much as the root of
-its size; without these weights the tilt would grow with the size itself.  The unknowns solve a convex dual problem, found by Newton
-iterations whose gradient and curvature are distributed sums over the corpus.
+targets, the ones closest to taking every document once, by relative entropy, have the form
+``rate = max_copies * sigmoid(a + tilt * size)``: an exponential tilt with one unknown per
+source.  The unknowns solve a convex dual problem, found by Newton iterations whose gradient
+and curvature are distributed sums over the corpus.
 
 Rates become whole copies in a repeatable way.  Documents are ranked by a hash that
 their rate scales, and each source takes those up to a threshold that brings its words
@@ -33,6 +32,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 NEWTON_STEPS = 12
+#: No tilt is sought beyond this many units at a source's typical document size.
+TILT_RANGE = 400.0
 #: Documents of at least so many words are settled before shorter ones.
 SIZE_TIERS = (4096, 1024, 256, 64, 0)
 BUCKETS = 4096
@@ -55,15 +56,18 @@ def stable_sum(value: Column) -> Column:
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                    max_copies: int = MAX_COPIES) -> DataFrame:
-    """Target words per source from ``(source, size, n)``: ``source, source_size, target``.
+    """Target words per source from ``(source, size, n)``: ``source, source_size, typical_size, target``.
 
     Sources in code-point order (null last) get the weights in turn and share
     ``total_share`` of all words by weight.  No target exceeds ``max_copies`` times its
     source; the excess is shared among the others by weight until none is above.
     With the sources ordered by cap per weight, the capped ones are a prefix, so the
     common level of the others follows from running sums over one row per source.
+    The typical size is that of the document in which an average word stands.
     """
-    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).cast("long").alias("source_size"))
+    words = F.col("size") * F.col("n")
+    typical = F.coalesce(F.try_divide(F.sum(F.col("size") * words.cast("decimal(38,0)")), F.sum(words)).cast("double"), F.lit(1.0))
+    totals = sizes.groupBy("source").agg(F.sum(words).cast("long").alias("source_size"), typical.alias("typical_size"))
     by_name = Window.orderBy(F.col("source").isNull(), F.col("source").cast("binary"))
     table = F.array(*[F.lit(float(w)) for w in weights])
     totals = totals.withColumn("weight", F.get(table, (F.row_number().over(by_name) - 1) % len(weights)))
@@ -79,13 +83,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     # the level of the first source that stays under its cap holds for all later ones
     final = F.min(F.when(~capped, F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(everything)["level"]
     target = F.when(final.isNull(), F.col("cap")).otherwise(F.least(F.col("cap"), final * F.col("weight")))
-    return totals.select("source", "source_size", target.alias("target"))
+    return totals.select("source", "source_size", "typical_size", target.alias("target"))
 
 
 def _rate(tilt: Column, size: Column, max_copies: int) -> Column:
     """The tilted rate; at no tilt every document is taken once."""
     start = -math.log(max_copies - 1) if max_copies > 1 else 20.0
-    return F.lit(float(max_copies)) / (1 + F.exp(-(F.lit(start) + tilt * F.sqrt(size))))
+    return F.lit(float(max_copies)) / (1 + F.exp(-(F.lit(start) + tilt * size)))
 
 
 def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES, steps: int = NEWTON_STEPS) -> DataFrame:
@@ -95,16 +99,18 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES,
     words taken and their slope per source, moves the tilt by a damped Newton step and
     keeps it inside the bracket that earlier steps have proved.
     """
-    state = targets.select("source", "source_size", "target", F.lit(0.0).alias("tilt"), F.lit(-40.0).alias("low"), F.lit(40.0).alias("high"))
+    widest = F.lit(TILT_RANGE) / F.col("typical_size")
+    state = targets.select("source", "source_size", "target", F.lit(0.0).alias("tilt"), (-widest).alias("low"), widest.alias("high"))
     for step in range(steps):
         size, tilt = F.col("size"), F.col("tilt")
         rate = _rate(tilt, size, max_copies)
         words = stable_sum(rate * size * F.col("n")).cast("double")
-        slope = stable_sum(rate * (1 - rate / max_copies) * F.pow(size, 1.5) * F.col("n")).cast("double")
+        slope = stable_sum(rate * (1 - rate / max_copies) * F.pow(size, 2) * F.col("n")).cast("double")
         low = F.when(F.col("gap") < 0, tilt).otherwise(F.col("low"))
         high = F.when(F.col("gap") < 0, F.col("high")).otherwise(tilt)
         newton = tilt - F.try_divide("gap", "slope")  # a source without words has no slope
-        inside = (F.col("slope") > 0) & (newton > F.col("low")) & (newton < F.col("high"))
+        # a tilt that meets the target is an end of its bracket and stays
+        inside = (F.col("slope") > 0) & newton.between(F.col("low"), F.col("high"))
         sums = (_with_source(sizes, state)
                 .groupBy("source", "source_size", "target", "tilt", "low", "high")
                 .agg(words.alias("words"), slope.alias("slope"))
