@@ -52,13 +52,13 @@ def test_pages_without_end_tags():
         return f"<tr><td>{place}<td><div class='rank-name'>GER {name}</div><td>G-{place}<td><b>x<td><ul><li>a<li>b</ul><td>{place}00"
 
     table = pages.parse_html(f"<table><tr><th>Place<th>Name{row(1, 'Ana Sol')}{row(2, 'Bo')}</table><table>{row(3, 'No')}{row(4, 'No')}</table>")
-    found = pages.result_rows("u", table)
+    found = pages.result_rows(table)
     assert [(r["place_text"], r["name"], r["sail_no"], r["points_text"]) for r in found] == [
         ("1", "GER Ana Sol", "G-1", "100"), ("2", "GER Bo", "G-2", "200")]
 
     def nationality(markup):
         page = f"<div class='sailor-details-info-top'><h2>Ana</h2></div><div class='sailor-details-info-base'>{markup}</div>"
-        return pages.profile("u", pages.parse_html(page))[0]["nationality"]
+        return pages.profile(pages.parse_html(page))[0]["nationality"]
 
     assert nationality("<p><b>Age:</b> 30<p><b>Nationality:</b> French<p>Club: x") == "French"
     assert nationality("<p>Age: 30</p><p>Nationality: <i>New\n Zealander</i></p>") == "New Zealander"
