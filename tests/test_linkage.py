@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heatwise.functions.similarity import name_score, normalize_name, sorted_words
 from heatwise.operators import components, linkage
 from heatwise.plans import athletes as A
-from heatwise.plans.tour import profiles
+from heatwise.plans.tour import tour_profiles
 from heatwise.session import cut_lineage
 
 
@@ -164,7 +164,7 @@ def test_linkage_equals_sequential_greedy(spark, sides):
 def test_unmatched_profiles_have_unused_sail_numbers(spark, sides):
     base, _, _ = sides
     links = A.athlete_linkage(spark, base).filter(F.col("profile_url").isNotNull())
-    valid = profiles(spark, base).filter("valid")
+    valid = tour_profiles(spark, base).filter("valid")
     used = {r[0] for r in links.join(valid, "profile_url").select("sail_no").collect()}
     rows = A.unmatched_profiles(spark, base).collect()
     assert rows and all(r["sail_no"] not in used for r in rows)
@@ -207,3 +207,12 @@ def _compare(spark, edges, most):
     order = sorted({e[0] for e in edges}, reverse=True)
     lorder = spark.createDataFrame([(i, (f"{k:04d}", 0, None, i)) for k, i in enumerate(order)], "id string, lorder struct<n:string,nn:int,c:string,k:string>")
     assert {tuple(r) for r in linkage.greedy_stages(frame, lorder, most).collect()} == greedy(edges, order)
+
+
+def test_name_tokens_are_never_gathered_for_a_broadcast(spark):
+    """Two made-up names, small enough for Spark to broadcast their tokens unless told otherwise."""
+    left = linkage.with_name_forms(spark.createDataFrame([("1", "Jon Vale")], "id string, name string"))
+    right = linkage.with_name_forms(spark.createDataFrame([("u", "Jan Vale")], "profile_url string, name string"))
+    pairs = linkage.similar_pairs(left, right, 80)
+    assert [tuple(row) for row in pairs.collect()] == [("1", "u", 88)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().toString()
