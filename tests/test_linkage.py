@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,13 @@ def test_stages_equal_a_sequential_pass(spark, most):
     _compare(spark, edges, most)
 
 
+def test_one_call_settles_many_groups_that_span_batches():
+    edges = pd.DataFrame([("a", "1", "u", 95, 0), ("a", "1", "v", 92, 0), ("a", "2", "u", 95, 0), ("a", "2", "v", 92, 0), ("b", "3", "w", 91, 0)],
+                         columns=["component", "id", "profile_url", "score", "stage"])
+    taken = pd.concat(linkage._greedy_pass(iter([edges[:3], edges[3:]])))
+    assert list(zip(taken["id"], taken["profile_url"])) == [("1", "u"), ("2", "v"), ("3", "w")]
+
+
 def test_a_chain_of_names_takes_few_rounds(spark, monkeypatch):
     # every name prefers the profile that the name before it takes
     chain = [e for i in range(500) for e in ((f"{i:03d}", f"u{i:03d}", 95, 0), (f"{i:03d}", f"u{i + 1:03d}", 92, 0))]
