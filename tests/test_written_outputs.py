@@ -8,6 +8,7 @@ import json
 
 from helpers import bag, duckdb_rows
 
+from heatwise import session
 from heatwise.plans import catalog, combined, sync
 from heatwise.sources import pages, state
 
@@ -63,3 +64,13 @@ def test_pages_without_end_tags():
     assert nationality("<p><b>Age:</b> 30<p><b>Nationality:</b> French<p>Club: x") == "French"
     assert nationality("<p>Age: 30</p><p>Nationality: <i>New\n Zealander</i></p>") == "New Zealander"
     assert nationality("<b>Nationality:</b><b>Age:</b> 30") is None
+
+
+def test_written_tables_keep_each_event_in_one_of_a_few_folders(spark, tmp_path):
+    rows = [(f"{i:04d}", k) for i in range(200) for k in range(2)] + [(None, 1), ("", 2)]
+    frame = spark.createDataFrame(rows, "event_id string, place int")
+    session.partitioned_write(frame, f"{tmp_path}/ranks")()
+    written = spark.read.schema(frame.schema).parquet(f"{tmp_path}/ranks")
+    assert bag(written.select(*frame.columns).collect()) == bag(rows)
+    assert written.select("event_id", "event_group").distinct().count() == 202
+    assert len(glob.glob(f"{tmp_path}/ranks/event_group=*")) <= session.EVENT_GROUPS
