@@ -9,7 +9,7 @@ import json
 from helpers import bag, duckdb_rows
 
 from heatwise import session
-from heatwise.plans import catalog, combined, sync
+from heatwise.plans import catalog, combined, results, sync
 from heatwise.sources import pages, state
 
 
@@ -74,3 +74,12 @@ def test_written_tables_keep_each_event_in_one_of_a_few_folders(spark, tmp_path)
     assert bag(written.select(*frame.columns).collect()) == bag(rows)
     assert written.select("event_id", "event_group").distinct().count() == 202
     assert len(glob.glob(f"{tmp_path}/ranks/event_group=*")) <= session.EVENT_GROUPS
+
+
+def test_combined_tables_have_few_folders_per_source(spark, small, tmp_path):
+    tables = combined.write_combined(spark, small, f"{tmp_path}/combined")
+    ranks = tables["final_ranks"].filter("source = 'heats'").select("event_id", "event_division_id", "athlete_id", "place", "incomplete")
+    assert bag(ranks.collect()) == bag(duckdb_rows(small, results.DIVISION_STANDINGS_SQL))
+    folders = glob.glob(f"{tmp_path}/combined/*/*/final_ranks/*/*/")
+    assert {folder.split("/")[-3] for folder in folders} == {"source=heats", "source=tour"}
+    assert all(folder.split("/")[-2].startswith("event_group=") for folder in folders)
