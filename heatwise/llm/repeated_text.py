@@ -6,9 +6,11 @@ gram has the smallest hash; equal strings have equal anchors.  Neighbouring stri
 the same anchor form a unit, so a text has one unit per dozen or so bytes.
 
 1. Anchors are shuffled by hash, and those that occur in one document only are dropped.
-2. The units of the others are shuffled by anchor.  Equal units are settled at once: all but
-   the one in the smallest document are repeats.
-3. Units that share an anchor but differ are compared by a suffix sort.  Polynomial prefix
+2. The units of the others are shuffled by anchor, as hashes.  Equal units are settled at once:
+   all but the one in the smallest document are repeats.
+3. Units that share an anchor but differ can only have a string in common if the bytes just
+   before or just behind the anchor agree too.  Such units alone are sent as bytes and
+   compared by a suffix sort.  Polynomial prefix
    hashes give the common extension of two suffixes by binary search, so a comparison takes
    logarithmic time; suffixes are merge-sorted on it, to the right of the anchor and, mirrored,
    to its left.  Neighbours' extensions (verified on the bytes) tell for every string of a
@@ -16,7 +18,7 @@ the same anchor form a unit, so a text has one unit per dozen or so bytes.
 4. Each text is cut with the repeats found in it.
 
 Tasks combine what they have before they send it: an anchor or unit that thousands of
-documents share leaves each task once.
+documents share leaves each task once.  Texts are shuffled once, compressed.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +38,11 @@ from heatwise.llm.tables import read_table
 LENGTH = 50
 GRAM = 16
 BATCH_BYTES = 4_000_000
-#: Bytes of an anchor's hash that travel with its bucket number.
-KEY_BYTES = 5
+#: What is sent of a unit: its anchor, all its bytes, and those beside the anchor (0: too few), each as a hash.
+UNIT = np.dtype([("anchor", "<u4"), ("whole", "<u8"), ("left", "<u2"), ("right", "<u2")])
+CODEC = "zstd"
 #: Bits of a hash that give way to its place while anchors are searched.
 PLACE_BITS = 24
-ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def smallest_places(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -175,9 +178,24 @@ def repeats(data: np.ndarray, begin: np.ndarray, size: np.ndarray, anchor: np.nd
 
 
 def _address(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An anchor hash's bucket, and a shorter hash that begins with the bucket's number."""
-    bucket = (key >> np.uint64(40)) % np.uint64(buckets)
-    return bucket, bucket << np.uint64(8 * KEY_BYTES) | key & np.uint64((1 << 8 * KEY_BYTES) - 1)
+    """An anchor hash's bucket, and the shorter hash that tells anchors of a bucket apart."""
+    return (key >> np.uint64(40)) % np.uint64(buckets), key.astype(np.uint32)
+
+
+def _beside(prefix: PrefixHash, begin: np.ndarray, end: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Short hashes of byte ranges, never 0; 0 where a range is not ``there``."""
+    hashes = mix(prefix.ranges(np.where(there, begin, 0), np.where(there, end, 0)))
+    return np.where(there, hashes % np.uint64(65535) + np.uint64(1), 0).astype(np.uint16)
+
+
+def _met(anchor: np.ndarray, beside: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which units have their anchor and the bytes beside it in common with another document's."""
+    order, new = _first_of((beside, anchor), doc)
+    begin = np.flatnonzero(new)
+    several = doc[order[begin]] != doc[order[np.append(begin[1:], len(order)) - 1]] if len(order) else new
+    out = np.empty(len(order), bool)
+    out[order] = several[np.cumsum(new) - 1]
+    return out & (beside != 0)
 
 
 def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
@@ -193,13 +211,23 @@ def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
+def _compressed(body: pd.Series) -> pd.Series:
+    return body.map(lambda text: pa.compress(text, CODEC, asbytes=True))
+
+
+def _text(body: bytes, n_bytes: int) -> bytes:
+    return pa.decompress(body, n_bytes, CODEC, asbytes=True)
+
+
 def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Rows in portions of about BATCH_BYTES: the rows, their joined bytes and sizes."""
     for batch in batches:
-        sizes = np.array([len(t) for t in batch["body"]], np.int64)
+        packed = "n_bytes" in batch
+        sizes = batch["n_bytes"].to_numpy(np.int64) if packed else np.array([len(t) for t in batch["body"]], np.int64)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-            yield batch.iloc[a:b], np.frombuffer(b"".join(batch["body"].iloc[a:b]), np.uint8), sizes[a:b]
+            body = batch["body"].iloc[a:b]
+            yield batch.iloc[a:b], np.frombuffer(b"".join(map(_text, body, sizes[a:b].tolist()) if packed else body), np.uint8), sizes[a:b]
 
 
 def _column(rows: pd.DataFrame, name: str, kind: type) -> np.ndarray:
@@ -223,6 +251,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
     buckets = max(64, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # a string has this many bytes before its anchor, or more than the others from there on
+    half = (length - gram) // 2
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, data, sizes in _batches(batches):
@@ -233,98 +263,137 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             fresh_doc = np.concatenate([[False], (doc[1:] != doc[:-1]) & ~new[1:]]) if len(doc) else new
             several = np.bincount(number, fresh_doc, int(new.sum())) > 0
             # an anchor of several documents is answered here; one entry tells the other tasks
-            mine = new | several[number] & np.concatenate([[True], doc[1:] != doc[:-1]]) if len(doc) else new
+            mine = np.flatnonzero(new | several[number] & np.concatenate([[True], doc[1:] != doc[:-1]]) if len(doc) else new)
+            mine = mine[np.argsort(order[mine])]  # documents in turn take less room
             state = np.where(new, np.where(several[number], 1, 0), 2).astype(np.int8)
             bucket, short = _address(key[mine], buckets)
-            yield _pack(bucket, key=short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES], doc=doc[mine], state=state[mine])
+            yield _pack(bucket, key=short, doc=doc[mine], state=state[mine])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        short, doc, state = _column(rows, "key", np.uint8).reshape(-1, KEY_BYTES), _column(rows, "doc", np.int64), _column(rows, "state", np.int8)
-        key = np.zeros((len(short), 8), np.uint8)
-        key[:, :KEY_BYTES] = short
-        key = key.view("<u8").ravel() | np.uint64(rows["bucket"].iloc[0]) << np.uint64(8 * KEY_BYTES)
+        key, doc, state = _column(rows, "key", np.uint32), _column(rows, "doc", np.int64), _column(rows, "state", np.int8)
         _, number = np.unique(key, return_inverse=True)
         times = np.bincount(number, np.where(state == 0, 1, 2))
         hit = times[number] > 1
-        return pd.DataFrame({"doc": doc[hit], "key": key[hit].view(np.int64)})
+        return pd.DataFrame({"doc": doc[hit], "key": key[hit].view(np.int32)})
 
-    def changed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, data, sizes in _batches(batches):
-            text, first, last, at, key = units(data, sizes, length, gram)
             if rows["keys"].isna().all():
                 continue
-            _, key = _address(key, buckets)
-            salt = np.arange(len(rows), dtype=np.uint64) * ODD  # a key counts for its own document only
-            wanted = np.concatenate([np.zeros(0, np.uint64), *[np.asarray(k, np.int64).view(np.uint64) + s for k, s in zip(rows["keys"], salt) if k is not None]])
-            hit = np.isin(key + salt[text], wanted)
+            text, first, last, at, key = units(data, sizes, length, gram)
+            # a key counts for its own document only
+            wanted = np.concatenate([np.asarray(k, np.int32).view(np.uint32) | np.uint64(i << 32) for i, k in enumerate(rows["keys"]) if k is not None])
+            hit = np.isin(text.astype(np.uint64) << np.uint64(32) | key.astype(np.uint32), wanted)
             text, first, last, at, key = text[hit], first[hit], last[hit], at[hit], key[hit]
             if not len(text):
                 continue
-            whole = PrefixHash(data).ranges(first, last + length)
+            prefix, end = PrefixHash(data), last + length
+            whole = prefix.ranges(first, end)
             doc = rows["doc"].to_numpy(np.int64)[text]
             order, new = _first_of((whole, key), doc)
             head = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-            begin, size = first - (np.cumsum(sizes) - sizes)[text], last - first + length
+            begin, size = first - (np.cumsum(sizes) - sizes)[text], end - first
             # a unit whose hash alone equals that of an earlier document's is sent like any other
             known = doc[order] > doc[head]
             known[known] = same_bytes(data, first[order[known]], first[head[known]], size[order[known]])
-            repeat, sent = order[known], order[~known]
-            n = len(sent) + len(repeat)
-            rows_ = np.concatenate([sent, repeat])
-            bytes_ = np.zeros((n, 2 * length), np.uint8)
-            ahead = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(2 * length, np.uint8)), 2 * length)
-            np.multiply(ahead[first[sent]], np.arange(2 * length) < size[sent][:, None], out=bytes_[:len(sent)])
-            state = np.repeat(np.array([0, 1], np.int8), [len(sent), len(repeat)])
-            yield _pack(key[rows_] >> np.uint64(8 * KEY_BYTES), key=key[rows_], doc=doc[rows_], begin=begin[rows_].astype(np.int32),
-                        size=size[rows_].astype(np.int16), anchor=(at - first)[rows_].astype(np.int16), state=state, bytes=bytes_)
+            repeat, sent = order[known], np.sort(order[~known])
+            bucket, short = _address(key[sent], buckets)
+            unit = np.empty(len(sent), UNIT)
+            unit["anchor"], unit["whole"] = short, whole[sent]
+            unit["left"] = _beside(prefix, at[sent] - half, at[sent], (at - first)[sent] >= half)
+            unit["right"] = _beside(prefix, at[sent], at[sent] + length - half + 1, (end - at)[sent] > length - half)
+            yield _pack(bucket, key=unit, doc=doc[sent], begin=begin[sent].astype(np.int32), size=size[sent].astype(np.int32))
+            if len(repeat):  # settled here: ranges without a unit
+                done = _merge_ranges(pd.DataFrame({"doc": doc[repeat], "begin": begin[repeat], "end": (begin + size)[repeat]}))
+                doc, begin, end = (done[name].to_numpy() for name in ("doc", "begin", "end"))
+                ready = _pack(doc.astype(np.uint64) % np.uint64(buckets), doc=doc, begin=begin.astype(np.int32), size=(end - begin).astype(np.int32))
+                yield ready.assign(key=b"")
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        key, doc, state = _column(rows, "key", np.uint64), _column(rows, "doc", np.int64), _column(rows, "state", np.int8)
-        begin, size, anchor = _column(rows, "begin", np.int32).astype(np.int64), _column(rows, "size", np.int16).astype(np.int64), _column(rows, "anchor", np.int16).astype(np.int64)
-        block = _column(rows, "bytes", np.uint8).reshape(-1, 2 * length)
-        found = [(doc[state == 1], begin[state == 1], (begin + size)[state == 1])]
-        here = np.flatnonzero(state == 0)
-        content = np.ascontiguousarray(block[here]).view(f"V{2 * length}").ravel()
-        _, same = np.unique(content, return_inverse=True)  # equal bytes, not just equal hashes
-        order, new = _first_of((same, size[here], key[here]), doc[here])
-        order = here[order]
-        smallest = doc[order[np.flatnonzero(new)]][np.cumsum(new) - 1] if len(order) else doc[:0]
-        later = order[doc[order] > smallest]
-        found.append((doc[later], begin[later], (begin + size)[later]))
-        # distinct units that share their anchor with others
-        lone = order[doc[order] == smallest]
-        _, group, times = np.unique(key[lone], return_inverse=True, return_counts=True)
-        lone, group = lone[times[group] > 1], group[times[group] > 1]
-        if len(lone):
-            inside = np.arange(2 * length) < size[lone][:, None]
-            unit, start = repeats(block[lone][inside], np.cumsum(size[lone]) - size[lone], size[lone], anchor[lone], group, doc[lone], length)
-            at = begin[lone[unit]] + start
-            found.append((doc[lone[unit]], at, at + length))
-        out = pd.DataFrame({name: np.concatenate([f[i] for f in found]) for i, name in enumerate(("doc", "begin", "end"))})
-        return _merge_ranges(out)
-
-    def cut(body: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        done = rows["key"].map(len) == 0
+        ready, rows = rows[done], rows[~done]
+        unit, doc = _column(rows, "key", UNIT), _column(rows, "doc", np.int64)
+        begin, size = _column(rows, "begin", np.int32).astype(np.int64), _column(rows, "size", np.int32)
+        order, new = _first_of((size, unit["whole"], unit["anchor"]), doc)
+        smallest = doc[order[np.flatnonzero(new)]][np.cumsum(new) - 1] if len(order) else doc
+        later, lone = order[doc[order] > smallest], order[doc[order] == smallest]
+        ranges = pd.DataFrame({"doc": doc[later], "begin": begin[later], "end": (begin + size)[later]})
+        start = _column(ready, "begin", np.int32).astype(np.int64)
+        ranges = pd.concat([ranges, pd.DataFrame({"doc": _column(ready, "doc", np.int64), "begin": start, "end": start + _column(ready, "size", np.int32)})])
+        # distinct units that may have a string in common with another document's
+        key = unit["anchor"][lone]
+        lone = lone[_met(key, unit["left"][lone], doc[lone]) | _met(key, unit["right"][lone], doc[lone])]
+        open_ = pd.DataFrame({"doc": doc[lone], "span": ~_span(begin[lone], (begin + size)[lone])})
+        return pd.concat([_spans(ranges), open_])
+
+    def differing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, data, sizes in _batches(batches):
+            spans = [np.zeros(0, np.int64) if s is None else ~np.asarray(s, np.int64)[np.asarray(s) < 0] for s in rows["spans"]]
+            count, span = np.array([len(s) for s in spans]), np.concatenate(spans)
+            if not len(span):
+                continue
+            begin, end = _ends(span)
+            size, first = end - begin, begin + np.repeat(np.cumsum(sizes) - sizes, count)
+            ahead = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(2 * length, np.uint8)), 2 * length)
+            inside = np.arange(2 * length) < size[:, None]
+            block = ahead[first] * inside
+            _, first, _, at, key = units(block[inside], size, length, gram)  # each of these texts is one unit
+            bucket, short = _address(key, buckets)
+            yield _pack(bucket, key=short, doc=np.repeat(rows["doc"].to_numpy(np.int64), count), begin=begin.astype(np.int32),
+                        size=size.astype(np.int16), anchor=(at - first).astype(np.int16), bytes=block)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, begin = _column(rows, "doc", np.int64), _column(rows, "begin", np.int32).astype(np.int64)
+        size, anchor = _column(rows, "size", np.int16).astype(np.int64), _column(rows, "anchor", np.int16).astype(np.int64)
+        data = _column(rows, "bytes", np.uint8).reshape(-1, 2 * length)[np.arange(2 * length) < size[:, None]]
+        _, group = np.unique(_column(rows, "key", np.uint32), return_inverse=True)
+        unit, start = repeats(data, np.cumsum(size) - size, size, anchor, group, doc, length)
+        at = begin[unit] + start
+        return _spans(pd.DataFrame({"doc": doc[unit], "begin": at, "end": at + length}))
+
+    def cut(body: pd.Series, n_bytes: pd.Series, *spans: pd.Series) -> pd.DataFrame:
         out = []
-        for text, spans in zip(body, ranges):
-            drop = np.zeros(len(text) + 1, np.int32)
-            if spans is not None and len(spans):
-                edges = np.array([(s["begin"], s["end"]) for s in spans], np.int64)
-                np.add.at(drop, edges[:, 0], 1)
-                np.add.at(drop, edges[:, 1], -1)
+        for packed, size, *found in zip(body, n_bytes, *spans):
+            text, drop = _text(packed, size), np.zeros(size + 1, np.int32)
+            for some in found:
+                if some is not None and len(some):
+                    begin, end = _ends(np.asarray(some, np.int64)[np.asarray(some) >= 0])
+                    np.add.at(drop, begin, 1)
+                    np.add.at(drop, end, -1)
             gone = np.cumsum(drop)[:-1] > 0
             spans_ = int((np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1).sum())
             out.append((int(gone.sum()), spans_, np.frombuffer(text, np.uint8)[~gone].tobytes() if spans_ else text))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
+    def by_doc(spans: DataFrame, name: str) -> DataFrame:
+        return spans.groupBy("doc").agg(F.collect_list("span").alias(name))
+
     sent = texts.mapInPandas(anchors, "bucket long, key binary, doc binary, state binary")
-    keys = sent.groupBy("bucket").applyInPandas(shared, "doc long, key long").groupBy("doc").agg(F.collect_list("key").alias("keys"))
-    # an outer join here and below: both then read the same shuffled texts
-    compared = texts.join(keys, "doc", "left").mapInPandas(changed, "bucket long, key binary, doc binary, begin binary, size binary, anchor binary, state binary, bytes binary")
-    ranges = (compared.groupBy("bucket").applyInPandas(settle, "doc long, begin long, end long")
-              .groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
+    keys = sent.groupBy("bucket").applyInPandas(shared, "doc long, key int").groupBy("doc").agg(F.collect_list("key").alias("keys"))
+    # outer joins here and below: all of them then read the same shuffled texts
+    packed = texts.select("doc", F.octet_length("body").cast("long").alias("n_bytes"), F.pandas_udf(_compressed, "binary")("body").alias("body"))
+    hashes = packed.join(keys, "doc", "left").mapInPandas(hashed, "bucket long, key binary, doc binary, begin binary, size binary")
+    settled = by_doc(hashes.groupBy("bucket").applyInPandas(settle, "doc long, span long"), "spans")
+    unlike = packed.join(settled, "doc", "left").mapInPandas(
+        differing, "bucket long, key binary, doc binary, begin binary, size binary, anchor binary, bytes binary")
+    compared = by_doc(unlike.groupBy("bucket").applyInPandas(compare, "doc long, span long"), "more")
     apply = F.pandas_udf(cut, "n_removed long, n_spans long, kept binary")
-    return (texts.join(ranges, "doc", "left").withColumn("cut", apply("body", "ranges"))
-            .select(F.col("doc").alias(id_col), F.octet_length("body").cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept"))
+    return (packed.join(settled, "doc", "left").join(compared, "doc", "left").withColumn("cut", apply("body", "n_bytes", "spans", "more"))
+            .select(F.col("doc").alias(id_col), "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept"))
+
+
+def _span(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Begin and end of a range in one number; the complement stands for a range that is still to be compared."""
+    return begin << 32 | end
+
+
+def _ends(span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return span >> 32, span & 0xFFFFFFFF
+
+
+def _spans(ranges: pd.DataFrame) -> pd.DataFrame:
+    merged = _merge_ranges(ranges)
+    return pd.DataFrame({"doc": merged["doc"], "span": _span(merged["begin"].to_numpy(), merged["end"].to_numpy())})
 
 
 def _merge_ranges(ranges: pd.DataFrame) -> pd.DataFrame:

@@ -6,7 +6,10 @@ The rows are made up for these tests and include nulls, empty texts, ties and re
 from __future__ import annotations
 
 import collections
+import glob
+import os
 import random
+import string
 
 import duckdb
 import numpy as np
@@ -119,6 +122,22 @@ def test_repeated_passages_equal_brute_force(spark, none):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
+def test_repeats_are_found_with_little_more_than_the_texts_on_disk(spark):
+    def shuffle_files() -> dict[str, int]:
+        local = os.path.dirname(os.path.dirname(spark.sparkContext._temp_dir))
+        return {path: os.path.getsize(path) for path in glob.glob(f"{local}/blockmgr-*/*/shuffle_*.data")}
+
+    rng = random.Random(8)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(2000)]
+    passages = [" ".join(rng.choices(words, k=150)) for _ in range(300)]
+    texts = [" ".join([*rng.choices(words, k=150), rng.choice(passages), *rng.choices(words, k=50), rng.choice(passages)]) for _ in range(1500)]
+    before = shuffle_files()
+    found = repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert found.agg(F.sum("n_removed")).first()[0] > sum(map(len, texts)) / 3
+    written = sum(size for path, size in shuffle_files().items() if path not in before)
+    assert 0 < written < 2.2 * sum(map(len, texts)), written / sum(map(len, texts))
+
+
 def test_passage_far_into_a_long_text_has_the_units_it_has_alone():
     rng = np.random.default_rng(6)
     passage = rng.integers(0, 256, 400, np.uint8)
