@@ -16,6 +16,7 @@ carries each document's state from one window to the next.
 from __future__ import annotations
 
 import copy
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,6 +50,11 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def places(tokens: list[bytes], index: dict[bytes, int], other: int) -> np.ndarray:
+    """Each token's number in ``index``, or ``other``."""
+    return np.fromiter(map(index.get, tokens, itertools.repeat(other)), np.int64, len(tokens))
+
+
 def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word, n`` over all texts; the empty word stands for the end of a document."""
 
@@ -92,7 +98,7 @@ class WordModel:
 
     def symbols(self, texts: list[str | None], index: dict[bytes, int]) -> list[np.ndarray]:
         """Each text's symbols with the end token; ``index`` is that of :meth:`index`."""
-        found = (np.array([index.get(w, self.vocabulary) for w in [*words(t), END]], np.int64) for t in texts)
+        found = (places([*words(t), END], index, self.vocabulary) for t in texts)
         return [np.where(at < self.vocabulary, at + 1, 0) for at in found]
 
     def token_log_p(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -286,7 +292,7 @@ def score(docs: DataFrame, model: WordModel, counts: DataFrame, id_col: str = "d
             for text in texts:
                 tokens = words(text)
                 tokens.append(END)
-                at = np.fromiter((index.get(w, -1) for w in tokens), np.int64, len(tokens))
+                at = places(tokens, index, -1)
                 symbols = np.where(at < model.vocabulary, at + 1, 0)
                 documents.append(symbols)
                 missing = Counter(tokens[i] for i in np.flatnonzero(at < 0).tolist())
