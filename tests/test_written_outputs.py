@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 import glob
 import json
@@ -47,6 +48,16 @@ def test_export_keeps_spaces_nulls_and_empty_text(spark, tmp_path):
     assert sorted((line["name"] or "", line["place"], line["event_division_id"]) for line in lines) == [("", 2, "7"), (" Pro Men ", 1, "7")]
 
 
+def test_many_divisions_are_exported_by_many_tasks(spark, tmp_path):
+    rows = [(None if i % 10 == 0 else f"{i // 4}", f"{i}", place) for i in range(200) for place in (1, 2)]
+    frame = spark.createDataFrame(rows, "event_id string, event_division_id string, place int")
+    (json_path,) = [path for _, kind, path in combined.export_tables({"final_ranks": frame}, str(tmp_path)) if kind == "json"]
+    files = glob.glob(f"{json_path}/event_id=*/division=*/*.json")
+    assert len(files) == 200 and all(len(open(path).readlines()) == 2 for path in files)
+    tasks = collections.Counter(path.split("/")[-1].split("-")[1] for path in files)
+    assert max(tasks.values()) <= 50
+
+
 def test_pages_without_end_tags():
     """A made-up result table and profile whose optional end tags and label markup vary."""
     def row(place, name):
