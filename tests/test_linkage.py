@@ -224,3 +224,13 @@ def test_name_tokens_are_never_gathered_for_a_broadcast(spark):
     pairs = linkage.similar_pairs(left, right, 80)
     assert [tuple(row) for row in pairs.collect()] == [("1", "u", 88)]
     assert "Broadcast" not in pairs._jdf.queryExecution().toString()
+
+
+def test_repeated_names_are_compared_once_and_chance_meetings_dropped_at_once(spark):
+    """Made-up names: ``Jon Vale`` and ``Jon Brok`` share a token but are not similar."""
+    left = linkage.with_name_forms(spark.createDataFrame([(f"{i}", "Jon Vale") for i in range(20)], "id string, name string"))
+    right = linkage.with_name_forms(spark.createDataFrame([("u", "Jan Vale"), ("v", "Jan Vale"), ("w", "Jon Brok")], "profile_url string, name string"))
+    assert linkage._tokens(left, [], 80, "left").count() == linkage._tokens(left.limit(1), [], 80, "left").count()
+    pairs = linkage.similar_pairs(left, right, 80)
+    assert sorted(tuple(row) for row in pairs.collect()) == sorted((f"{i}", url, 88) for i in range(20) for url in "uv")
+    assert re.search(r"SortMergeJoin \[key.*levenshtein", pairs._jdf.queryExecution().toString())
